@@ -68,6 +68,11 @@ def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.normalize_bar_times(Tables(spark, data_dir).bars)
 
 
+def bars_to_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows ``write_bars`` stores for the merged history: one close per bar."""
+    return merge_bars(spark, data_dir).select("instrument_token", "interval", "bar_ts", "close")
+
+
 def backfill_rounds(requests: DataFrame, bars: DataFrame, hours: SessionHours = SESSION) -> tuple[DataFrame, int]:
     """Repeat gap detection and serving until a round adds no bar.
 
