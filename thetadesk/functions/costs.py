@@ -9,7 +9,9 @@ With q the absolute quantity and turnover = q x (buy + sell):
 * regulator fee on turnover;
 * stamp duty on the buy premium.
 
-Computed in decimals with the rates as parameters.
+Computed in double precision with the rates as parameters: the leg prices are daily
+means, which no fixed decimal scale represents exactly, and long decimal chains would
+lose scale in Spark's decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -19,21 +21,18 @@ from pyspark.sql import functions as F
 
 from thetadesk.params import COSTS, CostRates
 
-NOTIONAL = "decimal(20,6)"
-
 
 def cost_items(buy: Column, sell: Column, qty: Column, rates: CostRates = COSTS) -> dict[str, Column]:
     """Columns brokerage, stt, exchange, gst, sebi, stamp and total, as doubles."""
-    b = buy.cast(NOTIONAL)
-    s = sell.cast(NOTIONAL)
-    q = F.abs(qty).cast(NOTIONAL)
-    turnover = (q * (b + s)).cast(NOTIONAL)
-    brokerage = F.lit(rates.brokerage_per_order * rates.orders_per_round_trip)
-    stt = s * q * F.lit(rates.securities_tax_on_sell)
-    exchange = turnover * F.lit(rates.exchange_on_turnover)
-    gst = (brokerage + exchange) * F.lit(rates.gst_on_brokerage_and_exchange)
-    sebi = turnover * F.lit(rates.regulator_on_turnover)
-    stamp = b * q * F.lit(rates.stamp_on_buy)
+    b = buy.cast("double")
+    s = sell.cast("double")
+    q = F.abs(qty).cast("double")
+    turnover = q * (b + s)
+    brokerage = F.lit(float(rates.brokerage_per_order * rates.orders_per_round_trip))
+    stt = F.lit(float(rates.securities_tax_on_sell)) * s * q
+    exchange = F.lit(float(rates.exchange_on_turnover)) * turnover
+    gst = F.lit(float(rates.gst_on_brokerage_and_exchange)) * (brokerage + exchange)
+    sebi = F.lit(float(rates.regulator_on_turnover)) * turnover
+    stamp = F.lit(float(rates.stamp_on_buy)) * b * q
     total = brokerage + stt + exchange + gst + sebi + stamp
-    items = {"brokerage": brokerage, "stt": stt, "exchange": exchange, "gst": gst, "sebi": sebi, "stamp": stamp, "total": total}
-    return {k: v.cast("double") for k, v in items.items()}
+    return {"brokerage": brokerage, "stt": stt, "exchange": exchange, "gst": gst, "sebi": sebi, "stamp": stamp, "total": total}

@@ -8,13 +8,13 @@ with the price comparison as a residual, so no group is expanded into all its pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thetadesk.functions.costs import cost_items
 from thetadesk.functions.labels import build_label, spread_label
 from thetadesk.functions.symbols import decode_symbol
-from thetadesk.operators.contracts import resolve_contracts
+from thetadesk.operators.contracts import option_contracts
 from thetadesk.params import COSTS, CostRates
 from thetadesk.sources.ledger import dedupe_trades
 
@@ -156,9 +156,12 @@ def classify_spread_days(fills: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def booked_matches(matches: DataFrame) -> DataFrame:
-    """The single match of every day that has exactly one."""
-    n = matches.groupBy("account_id", "trade_date").agg(F.count(F.lit(1)).alias("n")).filter("n = 1")
-    return matches.join(n.select("account_id", "trade_date"), ["account_id", "trade_date"])
+    """The single match of every day that has exactly one.
+
+    A count window per account day (a day holds a handful of matches) keeps the match
+    table referenced once, instead of counting and joining back."""
+    n = F.count(F.lit(1)).over(Window.partitionBy("account_id", "trade_date"))
+    return matches.withColumn("_n", n).filter(F.col("_n") == 1).drop("_n")
 
 
 def booked_spreads(matches: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -166,20 +169,18 @@ def booked_spreads(matches: DataFrame, instruments: DataFrame) -> DataFrame:
 
     units = long qty / (2 x lot size); max_loss = long qty x long price - |short qty| x short
     price, the net premium paid. The entry time of spread and legs is the long leg's
-    latest execution.
+    latest execution. The long contract's lot size comes from a left join to the option
+    contracts of the master (smallest token per contract).
     """
     booked = booked_matches(matches)
-    desc = booked.select(
+    contracts = option_contracts(instruments).filter(F.col("opt_type") == "CE").select(
         F.col("underlying"),
-        F.col("long_contract_expiry").alias("expiry"),
-        F.col("long_strike").alias("strike"),
-        F.lit("CE").alias("opt_type"),
-    ).distinct()
-    lots = resolve_contracts(desc, instruments).select(
-        "underlying", F.col("expiry").alias("long_contract_expiry"), F.col("strike").alias("long_strike_d"), "lot_size"
+        F.col("expiry").alias("long_contract_expiry"),
+        F.col("strike").alias("long_strike_d"),
+        F.col("m.lot_size").alias("lot_size"),
     )
     b = booked.withColumn("long_strike_d", F.col("long_strike").cast("double")).join(
-        lots, ["underlying", "long_contract_expiry", "long_strike_d"], "left"
+        contracts, ["underlying", "long_contract_expiry", "long_strike_d"], "left"
     )
     long_label = build_label(F.col("underlying"), F.col("long_contract_expiry"), F.col("long_strike"), F.lit("CE"))
     short_label = build_label(F.col("underlying"), F.col("short_contract_expiry"), F.col("short_strike"), F.lit("CE"))
