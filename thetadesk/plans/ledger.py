@@ -17,8 +17,10 @@ from thetadesk.functions.labels import build_label, parse_label
 from thetadesk.operators import fills as fill_ops
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
-from thetadesk.sources.ledger import load_position_grid, load_spread_grid, load_tradebooks as _load_tradebooks
-from thetadesk.sources.tables import Tables, latest_quote_time
+from thetadesk.sources import sinks
+from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid
+from thetadesk.sources.ledger import load_tradebooks as _load_tradebooks
+from thetadesk.sources.tables import Tables, latest_quote_time, lit_ts
 
 
 def resolve_as_of(t: Tables, as_of: datetime | None) -> datetime:
@@ -114,28 +116,45 @@ def spread_legs(spreads: DataFrame) -> DataFrame:
     ).withColumn("opt_type", F.lit("CE"))
 
 
-def spread_ledger(
-    fills: DataFrame, instruments: DataFrame, quote_snaps: DataFrame, bars: DataFrame, as_of: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Booked spreads valued at ``as_of`` and their valued legs.
+def numbered_spreads(fills: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Booked spreads numbered per account from 1 by (entry_ts, label).
 
-    Spreads are numbered per account by (entry_ts, label); the window is per account over
-    booked spreads, at most one per account trading day.
+    The window is per account over booked spreads, at most one per account trading day,
+    so its partitions stay small however many fills an account has.
     """
     booked = fill_ops.booked_spreads(fill_ops.match_ratio_spreads(fill_ops.decoded_net_fills(fills)), instruments)
     w = Window.partitionBy("account_id").orderBy("entry_ts", "label")
-    numbered = booked.withColumn("spread_number", F.row_number().over(w).cast("int"))
+    return booked.withColumn("spread_number", F.row_number().over(w).cast("int"))
+
+
+def valued_spread_legs(
+    numbered: DataFrame, instruments: DataFrame, quote_snaps: DataFrame, bars: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Long and short legs of numbered spreads with status and current price at ``as_of``."""
     legs = ledger_ops.value_legs(spread_legs(numbered), instruments, quote_snaps, bars, as_of)
-    legs = legs.withColumn("current_price", F.col("new_price"))
+    return legs.withColumn("current_price", F.col("new_price"))
+
+
+def roll_up_spreads(numbered: DataFrame, legs: DataFrame) -> DataFrame:
+    """Spread status (the long leg's) and P&L = sum of qty x (current - entry) over both
+    legs, NULL when a leg has no price."""
     per_spread = legs.groupBy("account_id", "trade_date").agg(
         F.count("current_price").alias("priced"),
         F.sum(ledger_ops.leg_pnl(F.col("qty"), F.col("current_price"), F.col("entry_price"))).alias("leg_pnl"),
         F.max(F.when(F.col("role") == "long", F.col("status"))).alias("status"),
     )
-    spreads = numbered.join(per_spread, ["account_id", "trade_date"], "left").withColumn(
+    return numbered.join(per_spread, ["account_id", "trade_date"], "left").withColumn(
         "pnl", F.when(F.col("priced") == 2, F.col("leg_pnl"))
     )
-    return spreads, legs
+
+
+def spread_ledger(
+    fills: DataFrame, instruments: DataFrame, quote_snaps: DataFrame, bars: DataFrame, as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Booked spreads valued at ``as_of`` and their valued legs."""
+    numbered = numbered_spreads(fills, instruments)
+    legs = valued_spread_legs(numbered, instruments, quote_snaps, bars, as_of)
+    return roll_up_spreads(numbered, legs), legs
 
 
 def spread_ledger_from_exports(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -158,6 +177,35 @@ def spread_pnl_after_costs(spark: SparkSession, data_dir: str, as_of: datetime |
     )
 
 
+LEG_SNAPSHOT_COLUMNS = [
+    "account_id", "spread_number", "role", "leg_label", "symbol", "qty", "entry_price", "entry_ts", "status", "current_price",
+]
+
+
+def run_spread_ledger(spark: SparkSession, data_dir: str, root: str, as_of: datetime | None = None) -> str:
+    """Book and value every account's spreads at ``as_of`` and write them as the snapshot
+    ``root/as_of=<stamp>``: tables ``spreads`` and ``legs``, each stamped with ``as_of``,
+    and ``rejects``, the trades whose symbol does not decode, with the reason.
+
+    The legs are written first and read back, so the spread roll-up starts from stored
+    rows instead of recomputing the netting, matching and quote lookups. A rerun with the
+    same ``as_of`` replaces that snapshot only. Returns the snapshot folder.
+    """
+    t = Tables(spark, data_dir)
+    a = resolve_as_of(t, as_of)
+    folder = sinks.snapshot_path(root, a)
+    sinks.guard_not_reading(folder, [data_dir])
+    stamp = lit_ts(a).alias("as_of")
+    numbered = sinks.checkpointed(numbered_spreads(t.fills, t.instruments))
+    legs = valued_spread_legs(numbered, t.instruments, t.quote_snaps, t.bars, a)
+    legs_path = sinks.write_snapshot(legs.select(*LEG_SNAPSHOT_COLUMNS, "trade_date", stamp), root, a, "legs")
+    stored_legs = spark.read.parquet(legs_path)
+    spreads = roll_up_spreads(numbered, stored_legs).select(*SPREAD_LEDGER_COLUMNS, stamp)
+    sinks.write_snapshot(spreads, root, a, "spreads")
+    sinks.write_snapshot(fill_ops.symbol_rejects(dedupe_trades(t.fills)), root, a, "rejects")
+    return folder
+
+
 # ---------------------------------------------------------------- exported ledger
 
 
@@ -271,10 +319,40 @@ def number_spreads(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return ledger_ops.number_spreads(new_ledger_entries(t, resolve_as_of(t, as_of)), load_spread_grid(t.ledger_rows))
 
 
+PUBLISHED_POSITION_COLUMNS = ["account_id", "label", "entry_ts", "current_price", "updated_at"]
+
+
 def publish_ledger(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The positions report rows of the snapshot published for ``as_of``."""
-    from thetadesk.sources.tables import lit_ts
+    t = Tables(spark, data_dir)
+    a = resolve_as_of(t, as_of)
+    return refreshed_ledger(t, a).withColumn("updated_at", lit_ts(a)).select(*PUBLISHED_POSITION_COLUMNS)
+
 
+def publish_ledger_snapshot(
+    spark: SparkSession, data_dir: str, root: str, as_of: datetime | None = None, ledger_dir: str | None = None
+) -> str:
+    """Re-mark the exported ledgers at ``as_of`` and publish the snapshot
+    ``root/as_of=<stamp>`` with two reports stamped ``updated_at = as_of``:
+
+    * ``positions``: one row per leg with its new current price and spread P&L;
+    * ``spreads``: one row per spreads-sheet row with P&L rolled up from its legs.
+
+    ``ledger_dir`` is the folder of the ``ledger_rows`` table to refresh (default
+    ``data_dir``). The job refuses to write into any folder it reads, so the ledger being
+    read is never overwritten. A rerun with the
+    same ``as_of`` replaces its own snapshot only. Returns the snapshot folder.
+    """
     t = Tables(spark, data_dir)
     a = resolve_as_of(t, as_of)
-    return refreshed_ledger(t, a).select("account_id", "label", "entry_ts", "current_price", lit_ts(a).alias("updated_at"))
+    rows_dir = ledger_dir or data_dir
+    folder = sinks.snapshot_path(root, a)
+    sinks.guard_not_reading(folder, [data_dir, rows_dir])
+    ledger_rows = Tables(spark, rows_dir).ledger_rows
+    refreshed = ledger_ops.refresh_positions(load_position_grid(ledger_rows), t.instruments, t.quote_snaps, t.bars, a)
+    refreshed = sinks.checkpointed(refreshed.select(*ledger_ops.LEDGER_REFRESH_COLUMNS))
+    stamp = lit_ts(a).alias("updated_at")
+    sinks.write_snapshot(refreshed.select("*", stamp), root, a, "positions")
+    spreads = ledger_ops.spread_pnl(refreshed, load_spread_grid(ledger_rows))
+    sinks.write_snapshot(spreads.select("*", stamp), root, a, "spreads")
+    return folder

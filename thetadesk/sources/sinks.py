@@ -7,6 +7,8 @@ partitions (dynamic partition overwrite) or whole snapshot folders.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
@@ -66,6 +68,24 @@ def snapshot_path(root: str, stamp) -> str:
     return f"{root.rstrip('/')}/as_of={text}"
 
 
+def _norm_path(path: str) -> str:
+    """Comparable form of a folder path: local paths made absolute and normalised, URIs
+    (``scheme://...``) kept as written."""
+    if "://" not in path and not path.startswith("file:"):
+        path = os.path.normpath(os.path.abspath(path))
+    return path.rstrip("/") + "/"
+
+
+def guard_not_reading(target: str, sources: list[str]) -> None:
+    """Refuse to write ``target`` when it is, holds or lies inside a path the same job
+    reads: Spark reads lazily, so overwriting an input while it is read loses data."""
+    t = _norm_path(target)
+    for src in sources:
+        s = _norm_path(src)
+        if t.startswith(s) or s.startswith(t):
+            raise ValueError(f"refusing to write {target}: the job reads {src}")
+
+
 def write_snapshot(df: DataFrame, root: str, stamp, name: str) -> str:
     """Write ``df`` as table ``name`` of the snapshot for ``stamp``. A rerun with the same
     stamp replaces that snapshot's table only."""
