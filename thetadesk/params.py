@@ -102,6 +102,7 @@ class MonitorParams:
     silence_seconds: int = 300
     cooldown_seconds: int = 600
     observe_until: time = time(15, 45)
+    exchange_utc_offset_minutes: int = 330  # exchange wall time = UTC + 05:30; used by the live stream clock
 
 
 @dataclass(frozen=True)
