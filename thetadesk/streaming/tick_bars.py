@@ -15,7 +15,7 @@ holds the ticks of one watermark span. A restarted batch id rewrites only its ow
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,11 @@ from thetadesk.params import SESSION, SessionHours
 
 WINDOWS = {"minute": ("1 minute", None), "5minute": ("5 minutes", None), "60minute": ("60 minutes", "15 minutes"), "day": ("1 day", None)}
 BAR_COLUMNS = ["instrument_token", "interval", "bar_start", "open", "high", "low", "close", "ticks"]
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _wall_time(instant: Column) -> Column:
+    """TIMESTAMP_NTZ with the UTC digits of a TIMESTAMP (the inverse of the event time)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def _order(latest: bool):
@@ -50,7 +54,7 @@ def bar_stream(ticks: DataFrame, interval: str = "minute", watermark_delay: str
         F.min_by("last_price", _order(True)).alias("close"),
         F.count(F.lit(1)).alias("ticks"),
     )
-    bar_start = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), EPOCH_NTZ)
+    bar_start = _wall_time(F.col("w.start"))
     return bars.select("instrument_token", F.lit(interval).alias("interval"), bar_start.alias("bar_start"), "open", "high", "low", "close", "ticks")
 
 
