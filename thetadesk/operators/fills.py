@@ -45,7 +45,8 @@ def net_daily_fills(fills: DataFrame) -> DataFrame:
 
     Prices are averaged as decimals so that the mean does not depend on partition order.
     """
-    signed = _signed(dedupe_trades(fills))
+    used = ["account_id", "trade_date", "symbol", "segment", "trade_type", "quantity", "price", "order_execution_time", "expiry"]
+    signed = _signed(dedupe_trades(fills, used))
     netted = signed.groupBy("account_id", "trade_date", "symbol").agg(
         F.sum("qty").cast("int").alias("qty"),
         F.avg(F.col("price").cast("decimal(18,4)")).alias("price_d"),

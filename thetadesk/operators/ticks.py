@@ -65,24 +65,37 @@ def _price_order(ts_us: Column, latest: bool) -> Column:
     return F.struct(t.alias("t"), F.col("batch_file").alias("b"), (-F.col("last_price")).alias("p"))
 
 
-def minute_bars(ticks: DataFrame, hours: SessionHours = SESSION) -> DataFrame:
-    """One-minute OHLC bars from de-duplicated ticks whose exchange time lies within
-    09:15:00-15:30:00. Minutes from 09:15 align with clock minutes."""
+def bar_start_of(ts: Column, interval: str, hours: SessionHours = SESSION) -> Column:
+    """Start of the ``interval`` bar holding wall time ``ts``: minutes and 5-minute bars
+    align with the clock, hourly bars step from the market open (09:15, 10:15, ...),
+    daily bars start at midnight."""
+    if interval == "day":
+        return midnight(ts)
+    step = BAR_INTERVALS[interval] * 60 * MICROS_PER_SECOND
+    anchor = micros_of(hours.market_open)
+    off = time_of_day_micros(ts) - F.lit(anchor)
+    return F.timestamp_add("MICROSECOND", F.lit(anchor) + F.floor(off / F.lit(step)) * F.lit(step), midnight(ts))
+
+
+def ticks_to_bars(ticks: DataFrame, intervals=("minute", "5minute", "60minute", "day"), hours: SessionHours = SESSION) -> DataFrame:
+    """OHLC bars of the requested intervals, keyed by (token, interval, bar_start), from
+    de-duplicated ticks whose exchange time lies within 09:15:00-15:30:00.
+
+    One pass over the tick table: the needed columns are projected, exact repeats are
+    dropped once, and every tick is expanded into its bar of each interval before a
+    single aggregation, so partial aggregation collapses the expansion before the shuffle.
+    A hot token is spread over its many bars, never held by one task.
+    """
     tod = time_of_day_micros(F.col("exchange_timestamp"))
-    t = ticks.dropDuplicates().filter(
+    kept = ticks.filter(
         F.col("exchange_timestamp").isNotNull()
         & tod.between(micros_of(hours.market_open), micros_of(hours.market_close))
-    )
-    ts_us = F.timestamp_diff("MICROSECOND", midnight(F.col("exchange_timestamp")), F.col("exchange_timestamp"))
-    t = t.select(
-        "instrument_token",
-        "batch_file",
-        "last_price",
-        "exchange_timestamp",
-        F.date_trunc("minute", "exchange_timestamp").cast("timestamp_ntz").alias("bar_start"),
-        ts_us.alias("_us"),
-    )
-    return t.groupBy("instrument_token", "bar_start").agg(
+    ).dropDuplicates()
+    ts = F.col("exchange_timestamp")
+    keys = F.array(*[F.struct(F.lit(iv).alias("interval"), bar_start_of(ts, iv, hours).alias("bar_start")) for iv in intervals])
+    ts_us = F.timestamp_diff("MICROSECOND", midnight(ts), ts)
+    t = kept.select("instrument_token", "batch_file", "last_price", ts_us.alias("_us"), F.explode(keys).alias("k"))
+    return t.groupBy("instrument_token", F.col("k.interval").alias("interval"), F.col("k.bar_start").alias("bar_start")).agg(
         F.min_by("last_price", _price_order(F.col("_us"), False)).alias("open"),
         F.max("last_price").alias("high"),
         F.min("last_price").alias("low"),
@@ -91,45 +104,6 @@ def minute_bars(ticks: DataFrame, hours: SessionHours = SESSION) -> DataFrame:
     )
 
 
-def roll_up_bars(minutes: DataFrame, interval: str, hours: SessionHours = SESSION) -> DataFrame:
-    """Roll minute bars up to 5-minute, hourly (starting 09:15) or daily bars.
-
-    Open is the first minute's open and close the last minute's close; no tick is
-    revisited, so the roll-up costs one small aggregation over minute bars.
-    """
-    if interval == "day":
-        start = F.to_date("bar_start").cast("timestamp_ntz")
-    else:
-        step = BAR_INTERVALS[interval] * 60 * MICROS_PER_SECOND
-        anchor = micros_of(hours.market_open)
-        off = time_of_day_micros(F.col("bar_start")) - F.lit(anchor)
-        start = F.timestamp_add(
-            "MICROSECOND", F.lit(anchor) + F.floor(off / F.lit(step)) * F.lit(step), midnight(F.col("bar_start"))
-        )
-    return minutes.withColumn("_start", start).groupBy("instrument_token", "_start").agg(
-        F.min_by("open", "bar_start").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "bar_start").alias("close"),
-        F.sum("ticks").alias("ticks"),
-    ).select("instrument_token", F.lit(interval).alias("interval"), F.col("_start").alias("bar_start"), "open", "high", "low", "close", "ticks")
-
-
-def ticks_to_bars(ticks: DataFrame, intervals=("minute", "5minute", "60minute", "day"), hours: SessionHours = SESSION) -> DataFrame:
-    """OHLC bars of the requested intervals, keyed by (token, interval, bar_start)."""
-    minutes = minute_bars(ticks, hours)
-    out = []
-    for iv in intervals:
-        if iv == "minute":
-            out.append(minutes.select("instrument_token", F.lit("minute").alias("interval"), "bar_start", "open", "high", "low", "close", "ticks"))
-        else:
-            out.append(roll_up_bars(minutes, iv, hours))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
-
-
 ALERT_TYPE = "array<struct<at:bigint,seen:bigint>>"
 
 

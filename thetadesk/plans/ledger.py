@@ -117,14 +117,18 @@ def spread_legs(spreads: DataFrame) -> DataFrame:
 
 
 def numbered_spreads(fills: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Booked spreads numbered per account from 1 by (entry_ts, label).
+    """Booked spreads numbered per account from 1 by (entry_ts, label), materialised in
+    the checkpoint folder.
 
     The window is per account over booked spreads, at most one per account trading day,
-    so its partitions stay small however many fills an account has.
+    so its partitions stay small however many fills an account has. The result feeds the
+    leg valuation in several branches (open contracts, expired underlyings, the legs
+    themselves, the roll-up); materialising it keeps the netting and matching of the fill
+    table to a single pass.
     """
     booked = fill_ops.booked_spreads(fill_ops.match_ratio_spreads(fill_ops.decoded_net_fills(fills)), instruments)
     w = Window.partitionBy("account_id").orderBy("entry_ts", "label")
-    return booked.withColumn("spread_number", F.row_number().over(w).cast("int"))
+    return sinks.checkpointed(booked.withColumn("spread_number", F.row_number().over(w).cast("int")))
 
 
 def valued_spread_legs(
@@ -196,13 +200,13 @@ def run_spread_ledger(spark: SparkSession, data_dir: str, root: str, as_of: date
     folder = sinks.snapshot_path(root, a)
     sinks.guard_not_reading(folder, [data_dir])
     stamp = lit_ts(a).alias("as_of")
-    numbered = sinks.checkpointed(numbered_spreads(t.fills, t.instruments))
+    numbered = numbered_spreads(t.fills, t.instruments)
     legs = valued_spread_legs(numbered, t.instruments, t.quote_snaps, t.bars, a)
     legs_path = sinks.write_snapshot(legs.select(*LEG_SNAPSHOT_COLUMNS, "trade_date", stamp), root, a, "legs")
     stored_legs = spark.read.parquet(legs_path)
     spreads = roll_up_spreads(numbered, stored_legs).select(*SPREAD_LEDGER_COLUMNS, stamp)
     sinks.write_snapshot(spreads, root, a, "spreads")
-    sinks.write_snapshot(fill_ops.symbol_rejects(dedupe_trades(t.fills)), root, a, "rejects")
+    sinks.write_snapshot(fill_ops.symbol_rejects(dedupe_trades(t.fills, ["account_id", "symbol"])), root, a, "rejects")
     return folder
 
 

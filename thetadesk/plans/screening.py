@@ -20,6 +20,7 @@ from thetadesk.operators import risk as risk_ops
 from thetadesk.operators import screening as screen_ops
 from thetadesk.params import RISK, SCREEN, RiskParams, ScreenParams
 from thetadesk.plans.ledger import resolve_as_of
+from thetadesk.sources import sinks
 from thetadesk.sources.ledger import load_spread_grid
 from thetadesk.sources.market import load_quotes as _load_quotes
 from thetadesk.sources.tables import Tables, union_all
@@ -109,6 +110,13 @@ def _screened(t: Tables, as_of: datetime, params: ScreenParams) -> DataFrame:
     return screen_ops.screen_by_premium(t.instruments, t.quote_snaps, as_of, None, params)
 
 
+def _candidates(t: Tables, as_of: datetime, params: ScreenParams) -> DataFrame:
+    """Tightest candidates, materialised in the checkpoint folder: the pair pick reads
+    them several times (buy count, buy list, sell lists), and they are a few rows per
+    underlying, while recomputing them would rescan the quote table each time."""
+    return sinks.checkpointed(screen_ops.tightest_candidates(_screened(t, as_of, params), params))
+
+
 def screen_by_premium(spark: SparkSession, data_dir: str, as_of: datetime | None = None, params: ScreenParams = SCREEN) -> DataFrame:
     """Near-dated calls tagged as buy or sell candidates by their premium."""
     t = Tables(spark, data_dir)
@@ -128,7 +136,7 @@ def pick_spread_pairs(spark: SparkSession, data_dir: str, as_of: datetime | None
     """One sized buy-sell call pair per account whose margin passes at ``as_of``."""
     t = Tables(spark, data_dir)
     a = resolve_as_of(t, as_of)
-    cands = screen_ops.tightest_candidates(_screened(t, a, params), params)
+    cands = _candidates(t, a, params)
     accounts = risk_ops.margin_gate(t.account_snapshots, a).filter("passed")
     return screen_ops.pick_spread_pairs(cands, accounts, params)
 
@@ -149,7 +157,7 @@ def spread_order_screen(
     a = resolve_as_of(t, as_of)
     margin = risk_ops.margin_gate(t.account_snapshots, a, risk).filter("passed").select("account_id")
     admit = risk_ops.risk_admission(_account_risk(t, a, margin), risk).filter(F.col("p") > 0)
-    cands = screen_ops.tightest_candidates(_screened(t, a, params), params)
+    cands = _candidates(t, a, params)
     pairs = screen_ops.pick_spread_pairs(cands, admit.select("account_id"), params)
     return pairs.join(admit.select("account_id", F.col("p").alias("entry_p")), "account_id")
 

@@ -21,9 +21,16 @@ TRADE_COLUMNS = [
 ]
 
 
-def dedupe_trades(fills: DataFrame) -> DataFrame:
+def dedupe_trades(fills: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each trade once: a trade_id exported in several rows keeps the row with the smallest
-    (export_file, row_no). Exact repeats collapse with it."""
+    (export_file, row_no). Exact repeats collapse with it.
+
+    ``columns`` limits the kept columns (trade_id, export_file and row_no are always kept),
+    so the scan reads and the shuffle moves only what the caller uses.
+    """
+    if columns is not None:
+        keep = ["trade_id", "export_file", "row_no"]
+        fills = fills.select(*keep, *[c for c in columns if c not in keep])
     return pick_row(fills, ["trade_id"], F.struct("export_file", "row_no"))
 
 
@@ -34,7 +41,7 @@ def load_tradebooks(fills: DataFrame) -> DataFrame:
     window over the whole table.
     """
     trades = (
-        dedupe_trades(fills)
+        dedupe_trades(fills, [c if c != "executed_at" else "order_execution_time" for c in TRADE_COLUMNS])
         .withColumn("quantity", F.col("quantity").cast("decimal(18,4)").cast("int"))
         .withColumnRenamed("order_execution_time", "executed_at")
     )
