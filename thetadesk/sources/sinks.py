@@ -8,10 +8,13 @@ partitions (dynamic partition overwrite) or whole snapshot folders.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+from thetadesk.session import checkpoint_dir
+
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
@@ -49,17 +52,26 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
 
 
 def checkpointed(df: DataFrame, required: bool = False) -> DataFrame:
-    """Cut the lineage of ``df`` in the session's reliable checkpoint folder, when one is
-    configured; otherwise return it unchanged, or fail if ``required``.
-
-    Needed before writing to a path the same plan reads from.
+    """Cut the lineage of ``df``: write it once as a Parquet table in a fresh folder under
+    the session's shared checkpoint folder (``spark.checkpoint.dir``) and return the table
+    read back. Without a checkpoint folder ``df`` is returned unchanged, or the call fails
+    if ``required``.
+
+    Unlike ``DataFrame.checkpoint``, which computes an unpersisted plan twice (once for
+    the action, once for the checkpoint files), the plan runs once. Needed before writing
+    to a path the same plan reads from, and used to stop a small intermediate result from
+    being recomputed in every branch of a plan. Survives executor loss: the table lives
+    in shared storage, not on executors.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    if required:
-        raise RuntimeError("this job needs a reliable checkpoint folder: set spark.checkpoint.dir")
-    return df
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if required:
+            raise RuntimeError("this job needs a shared checkpoint folder: set spark.checkpoint.dir")
+        return df
+    path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def snapshot_path(root: str, stamp) -> str:
