@@ -93,7 +93,10 @@ def resolve_contracts(descriptions: DataFrame, instruments: DataFrame) -> DataFr
 
 def latest_quotes(quote_snaps: DataFrame, as_of: datetime, tokens: DataFrame | None = None) -> DataFrame:
     """Per token, the current quote: latest fetched_at at or before ``as_of``, ties to the
-    higher request_id, then the higher last_price. Adds bid and ask.
+    higher request_id, then the higher last_price. One poll can list a token more than once
+    (under its symbol key and its token key) with different books, so the remaining ties
+    go to the higher quote_key (the symbol key), then the larger buy and sell quantities,
+    bid and ask, which makes the pick deterministic. Adds bid and ask.
 
     The time filter is pushed into the scan; an optional token set is semi-joined before the
     aggregation so only wanted quotes are shuffled; ``max_by`` aggregates with map-side
@@ -105,7 +108,7 @@ def latest_quotes(quote_snaps: DataFrame, as_of: datetime, tokens: DataFrame | N
     q = with_best_prices(q).drop("depth")
     others = [c for c in q.columns if c != "instrument_token"]
     latest = q.groupBy("instrument_token").agg(
-        F.max_by(F.struct(*others), F.struct("fetched_at", "request_id", "last_price")).alias("q")
+        F.max_by(F.struct(*others), F.struct("fetched_at", "request_id", "last_price", "quote_key", "buy_quantity", "sell_quantity", "bid", "ask")).alias("q")
     )
     return latest.select("instrument_token", *[F.col("q").getField(c).alias(c) for c in others])
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from thetadesk.functions import marks
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.sources import sinks
 from thetadesk.sources.ledger import load_position_grid
@@ -41,9 +42,10 @@ QUOTE_FIELDS = ["request_id", "fetched_at", "quote_key", "last_price", "buy_quan
 
 def latest_quote_stream(quotes: DataFrame) -> DataFrame:
     """Streaming latest quote per token (ties as in the batch lookup)."""
-    return quotes.groupBy("instrument_token").agg(
-        F.max_by(F.struct(*QUOTE_FIELDS), F.struct("fetched_at", "request_id", "last_price")).alias("q")
-    ).select("instrument_token", *[F.col("q").getField(c).alias(c) for c in QUOTE_FIELDS])
+    books = quotes.select("*", marks.best_bid(F.col("depth")).alias("_bid"), marks.best_ask(F.col("depth")).alias("_ask"))
+    order = F.struct("fetched_at", "request_id", "last_price", "quote_key", "buy_quantity", "sell_quantity", "_bid", "_ask")
+    latest = books.groupBy("instrument_token").agg(F.max_by(F.struct(*QUOTE_FIELDS), order).alias("q"))
+    return latest.select("instrument_token", *[F.col("q").getField(c).alias(c) for c in QUOTE_FIELDS])
 
 
 def start_live_pnl_stream(
