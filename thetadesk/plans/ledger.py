@@ -55,6 +55,12 @@ def normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_ops.normalize_contracts(Tables(spark, data_dir).fills)
 
 
+def fill_symbol_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the booking: trades (each once) whose symbol does not decode to an
+    option contract, with the reason (not_option, bad_form, bad_underlying, bad_expiry)."""
+    return fill_ops.symbol_rejects(dedupe_trades(Tables(spark, data_dir).fills, ["account_id", "symbol"]))
+
+
 def match_ratio_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long/short call pairs of each account day that form a 2:1 ratio spread."""
     t = Tables(spark, data_dir)
