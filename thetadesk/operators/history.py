@@ -25,14 +25,18 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("from_date") <= F.col("to_date"))
 
 
-def merge_bars(bars: DataFrame, policy: str | None = None) -> DataFrame:
+def merge_bars(bars: DataFrame, policy: str | None = None, finer_keys: tuple[str, ...] = ()) -> DataFrame:
     """One bar per (token, interval, bar_ts) from overlapping fetches.
 
     ``policy`` ``last`` keeps the repeat with the highest fetch_id, ``first`` the lowest;
     by default daily bars keep the last and intraday bars the first. Extra columns (such
     as fetch_id) travel with the kept row. Merging merged output again changes nothing.
+
+    ``finer_keys`` names columns determined by bar_ts (such as its date) to group by as
+    well: the groups stay the same, and input already partitioned on (token, interval,
+    <those columns>) needs no new shuffle.
     """
-    keys = ["instrument_token", "interval", "bar_ts"]
+    keys = ["instrument_token", "interval", *finer_keys, "bar_ts"]
     others = [c for c in bars.columns if c not in keys]
     row = F.struct(*others)
     last = F.max_by(row, F.col("fetch_id"))
@@ -114,8 +118,8 @@ def serve_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
     b = bars.withColumn("bar_date", F.to_date("bar_ts"))
     served = b.join(wanted, ["instrument_token", "interval", "bar_date"])
-    merged = merge_bars(served.select(*MERGED_COLUMNS, "fetch_id", "_want_oi"))
-    return merged.withColumn("oi", F.when(F.col("_want_oi") == 1, F.col("oi"))).drop("_want_oi")
+    merged = merge_bars(served.select(*MERGED_COLUMNS, "bar_date", "fetch_id", "_want_oi"), finer_keys=("bar_date",))
+    return merged.withColumn("oi", F.when(F.col("_want_oi") == 1, F.col("oi"))).drop("_want_oi", "bar_date")
 
 
 def expected_span(hours: SessionHours = SESSION) -> tuple[Column, Column, Column]:
