@@ -66,7 +66,7 @@ def chain_mark_history(spark: SparkSession, data_dir: str) -> DataFrame:
         marks.quoted_spread(b, a).alias("spread"),
     )
     out = m.groupBy("instrument_token", "minute").agg(
-        F.max_by(F.struct("mark", "spread"), F.struct("fetched_at", "request_id", "mark")).alias("r")
+        F.max_by(F.struct("mark", "spread"), F.struct("fetched_at", "request_id", "mark", "spread")).alias("r")
     )
     return out.select("instrument_token", F.col("minute").cast("timestamp_ntz").alias("minute"), "r.mark", "r.spread")
 
