@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thetadesk.functions.labels import build_label, parse_label
+from thetadesk.functions.labels import build_label, long_leg_of, parse_label, short_leg_of, spread_label
 from thetadesk.operators import fills as fill_ops
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
@@ -224,8 +224,6 @@ def label_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spread labels take their expiry, and the other parsed fields, from the long leg.
     """
-    from thetadesk.functions.labels import long_leg_of, short_leg_of, spread_label
-
     t = Tables(spark, data_dir)
     legs = load_position_grid(t.ledger_rows).select("label")
     spreads = load_spread_grid(t.ledger_rows).select("label")

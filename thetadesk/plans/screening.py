@@ -23,7 +23,8 @@ from thetadesk.plans.ledger import resolve_as_of
 from thetadesk.sources import sinks
 from thetadesk.sources.ledger import load_spread_grid
 from thetadesk.sources.market import load_quotes as _load_quotes
-from thetadesk.sources.tables import Tables, union_all
+from thetadesk.functions.timecols import is_weekend
+from thetadesk.sources.tables import Tables, lit_date, lit_ts, union_all
 
 
 def quoted_chain(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -220,9 +221,6 @@ def entry_gate(t: Tables, as_of: datetime, day: date, risk: RiskParams = RISK) -
     margin = risk_ops.margin_gate(t.account_snapshots, as_of, risk).select("account_id", F.col("passed").alias("margin_ok"))
     traded = risk_ops.traded_today(t.order_pairs, day, as_of)
     admit = risk_ops.risk_admission(_account_risk(t, as_of, accounts), risk).select("account_id", F.col("p").alias("risk_p"))
-    from thetadesk.functions.timecols import is_weekend
-    from thetadesk.sources.tables import lit_date
-
     g = accounts.join(margin, "account_id", "left").join(traded, "account_id", "left").join(admit, "account_id", "left")
     g = g.select(
         "account_id",
@@ -251,8 +249,6 @@ def account_risk_report(spark: SparkSession, data_dir: str, as_of: datetime | No
     accounts = _all_accounts(t)
     orisk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), a).select("account_id", "total_max_loss", "min_days")
     margin = risk_ops.margin_gate(t.account_snapshots, a, risk).select("account_id", "live_balance")
-    from thetadesk.sources.tables import lit_ts
-
     pnl = (
         risk_ops.net_broker_pnl(t.account_snapshots.filter(F.col("fetched_at") <= lit_ts(a)))
         .groupBy("account_id")
