@@ -51,6 +51,19 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return new
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` sub-folders of ``path`` (none when it does not
+    exist), read from the file system listing: no table scan, only folder names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def checkpointed(df: DataFrame, required: bool = False) -> DataFrame:
     """Cut the lineage of ``df``: write it once as a Parquet table in a fresh folder under
     the session's shared checkpoint folder (``spark.checkpoint.dir``) and return the table

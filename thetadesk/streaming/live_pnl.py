@@ -1,9 +1,10 @@
 """Live P&L: re-mark open ledger legs from streamed quotes every five minutes.
 
 The latest quote per token is a streaming aggregation (``max_by`` with state in the
-checkpoint). Each trigger's updated tokens are merged into a current-quote table written
-as a new version per batch id, the open legs are re-marked against it, and the refreshed
-positions are published as a snapshot for that batch id. Re-running a batch id rewrites
+checkpoint). Each trigger's updated tokens are merged into the previous version of the
+current-quote table (found by listing the version folders, not by scanning them) and
+written as a new version per batch id; the open legs are re-marked against it, and the
+refreshed positions are published as a snapshot for that batch id. Re-running a batch id rewrites
 only its own folders, so a restart from the checkpoint neither loses nor duplicates a
 snapshot, and no version is overwritten while it is read.
 """
@@ -69,17 +70,12 @@ def start_live_pnl_stream(
             return
         s = updates.sparkSession
         versions = f"{out_root}/quotes"
-        previous = sinks.read_if_exists(s, versions)
-        if previous is not None:
-            prev_ids = [r["batch"] for r in previous.select("batch").distinct().collect() if r["batch"] < batch_id]
-            if prev_ids:
-                last = previous.filter(F.col("batch") == max(prev_ids)).drop("batch")
-                current = last.join(updates.select("instrument_token"), "instrument_token", "left_anti").unionByName(updates)
-            else:
-                current = updates
+        prev_ids = [int(v) for v in sinks.partition_values(s, versions, "batch") if int(v) < batch_id]
+        if prev_ids:
+            last = s.read.parquet(f"{versions}/batch={max(prev_ids)}")
+            current = last.join(updates.select("instrument_token"), "instrument_token", "left_anti").unionByName(updates)
         else:
             current = updates
-        current = sinks.checkpointed(current, required=True)
         current.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
         current = s.read.parquet(f"{versions}/batch={batch_id}")
         as_of = latest_quote_time(current)
@@ -98,8 +94,7 @@ def start_live_pnl_stream(
 
 def latest_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:
     """The newest published live P&L snapshot."""
-    snaps = sinks.read_if_exists(spark, f"{out_root}/snapshots")
-    if snaps is None:
+    ids = [int(v) for v in sinks.partition_values(spark, f"{out_root}/snapshots", "batch")]
+    if not ids:
         return None
-    top = snaps.agg(F.max("batch")).first()[0]
-    return snaps.filter(F.col("batch") == top).drop("batch")
+    return spark.read.parquet(f"{out_root}/snapshots/batch={max(ids)}")
