@@ -18,6 +18,7 @@ from thetadesk.operators import fills as fill_ops
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
 from thetadesk.sources import sinks
+from thetadesk.sources.exports import read_trade_exports
 from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid
 from thetadesk.sources.ledger import load_tradebooks as _load_tradebooks
 from thetadesk.sources.tables import Tables, latest_quote_time, lit_ts
@@ -35,6 +36,12 @@ def load_tradebooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_tradebooks(Tables(spark, data_dir).fills)
 
 
+def load_trade_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed trades, each once, from a folder of raw CSV/XLSX broker exports (rather than
+    the ``fills`` table); the result feeds the same booking jobs."""
+    return _load_tradebooks(read_trade_exports(spark, path))
+
+
 def load_ledger_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed legs of the exported positions sheets."""
     return load_position_grid(Tables(spark, data_dir).ledger_rows)
