@@ -211,3 +211,40 @@ def test_bars_from_ticks_ties_and_repeats(spark):
     assert (f["open"], f["close"], f["ticks"]) == (100.0, 99.0, 3)
     h = by[("60minute", dt.datetime(2024, 1, 3, 9, 15))]
     assert (h["open"], h["low"], h["close"], h["ticks"]) == (100.0, 98.0, 98.0, 4)
+
+
+def brute_force_alerts(arrivals, silence=300.0, cool=600.0, end_of_day=dt.time(15, 45)):
+    """Alerts of one feed by direct simulation: from the first arrival of each day, jump to
+    the next instant where the silence and cool-down conditions can both hold, moving the
+    last-seen time forward over any arrival passed on the way."""
+    out = []
+    by_day = {}
+    for a in sorted(set(arrivals)):
+        by_day.setdefault(a.date(), []).append(a)
+    for day, times in by_day.items():
+        end = dt.datetime.combine(day, end_of_day)
+        i, last_alert = 0, None
+        while True:
+            seen = times[i]
+            cand = seen + dt.timedelta(seconds=silence)
+            if last_alert is not None:
+                cand = max(cand, last_alert + dt.timedelta(seconds=cool))
+            if cand > end:
+                break
+            if i + 1 < len(times) and times[i + 1] <= cand:
+                i += 1
+                continue
+            out.append((cand, seen))
+            last_alert = cand
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_stale_feed_alerts_match_brute_force(spark, data_root, folder):
+    ticks = spark.read.parquet(f"{data_root}/{folder}/ticks.parquet").select("feed_id", "received_at")
+    feeds = {}
+    for r in ticks.collect():
+        feeds.setdefault(r["feed_id"], []).append(r["received_at"])
+    want = sorted((f, a, s) for f, times in feeds.items() for a, s in brute_force_alerts(times))
+    got = sorted((r["feed_id"], r["alert_at"], r["last_seen"]) for r in tick_ops.stale_feed_alerts(ticks).collect())
+    assert got == want
