@@ -248,3 +248,26 @@ def test_stale_feed_alerts_match_brute_force(spark, data_root, folder):
     want = sorted((f, a, s) for f, times in feeds.items() for a, s in brute_force_alerts(times))
     got = sorted((r["feed_id"], r["alert_at"], r["last_seen"]) for r in tick_ops.stale_feed_alerts(ticks).collect())
     assert got == want
+
+
+def test_screening_variants_of_earlier_strategy_versions(spark, sf001):
+    from dataclasses import replace
+
+    from thetadesk.params import SCREEN, SCREEN_FIXED_BANDS, SCREEN_WIDE_BANDS
+    from thetadesk.plans import screening
+
+    fixed = screening.premium_bands(spark, sf001, params=replace(SCREEN, **SCREEN_FIXED_BANDS)).collect()
+    assert fixed and all((r["buy_min"], r["buy_max"], r["sell_min"], r["sell_max"]) == (750, 1000, 100, 300) for r in fixed)
+    wide = replace(SCREEN, **SCREEN_WIDE_BANDS)
+    loose = screening.tightest_candidates(spark, sf001, params=wide)
+    assert loose.count() >= screening.tightest_candidates(spark, sf001, params=replace(wide, positive_spread_only=True)).count()
+    two_sided = screening.screen_by_premium(spark, sf001, params=replace(SCREEN, mark_policy="two_sided"))
+    assert set(two_sided.columns) == set(screening.screen_by_premium(spark, sf001).columns)
+
+
+def test_premium_bands_worked_example(spark):
+    from thetadesk.operators.screening import premium_bands
+
+    spots = spark.createDataFrame([("NIFTY", 18000.0)], "underlying string, spot double")
+    r = premium_bands(spots).first()
+    assert (r["buy_min"], r["buy_max"], r["sell_min"], r["sell_max"]) == (635, 952, 105, 211)

@@ -29,13 +29,16 @@ def merge_bars(bars: DataFrame, policy: str | None = None, finer_keys: tuple[str
     """One bar per (token, interval, bar_ts) from overlapping fetches.
 
     ``policy`` ``last`` keeps the repeat with the highest fetch_id, ``first`` the lowest;
-    by default daily bars keep the last and intraday bars the first. Extra columns (such
-    as fetch_id) travel with the kept row. Merging merged output again changes nothing.
+    by default daily bars keep the last and intraday bars the first; ``all`` keeps every
+    repeat (a plain union of the chunks). Extra columns (such as fetch_id) travel with the
+    kept row. Merging merged output again changes nothing.
 
     ``finer_keys`` names columns determined by bar_ts (such as its date) to group by as
     well: the groups stay the same, and input already partitioned on (token, interval,
     <those columns>) needs no new shuffle.
     """
+    if policy == "all":
+        return bars
     keys = ["instrument_token", "interval", *finer_keys, "bar_ts"]
     others = [c for c in bars.columns if c not in keys]
     row = F.struct(*others)

@@ -60,13 +60,18 @@ class CostRates:
 
 @dataclass(frozen=True)
 class PremiumBandParams:
-    """Premium bands as fractions of spot; the divisor turns spot into a premium scale."""
+    """Premium bands as fractions of spot; the divisor turns spot into a premium scale.
+
+    ``fixed`` replaces the fractions with absolute bands ((buy_min, buy_max), (sell_min,
+    sell_max)), as earlier versions of the strategy used.
+    """
 
     buy_low: Decimal = Decimal("0.6")
     buy_high: Decimal = Decimal("0.9")
     sell_low: Decimal = Decimal("0.1")
     sell_high: Decimal = Decimal("0.2")
     divisor: Decimal = Decimal("17")
+    fixed: tuple[tuple[int, int], tuple[int, int]] | None = None
 
 
 @dataclass(frozen=True)
@@ -83,6 +88,19 @@ class ScreenParams:
     reprice_ask_weight: Decimal = Decimal("0.3")
     seed: str = "spread-pick"
     bands: PremiumBandParams = field(default_factory=PremiumBandParams)
+    mark_policy: str = "mid_or_last"  # mid, mid_or_last or two_sided
+    positive_spread_only: bool = True  # drop candidates whose ask - bid is not above 0
+
+
+# Screening of earlier strategy versions, newest first: wider bands and 10-20 days, then
+# fixed premium bands of 750-1000 (buy) and 100-300 (sell); neither drops non-positive
+# spreads. A plain mid reprice is reprice weights of 0.5 and 0.5.
+SCREEN_WIDE_BANDS = dict(
+    max_days=20,
+    positive_spread_only=False,
+    bands=PremiumBandParams(buy_low=Decimal("0.65"), buy_high=Decimal("1.1"), sell_low=Decimal("0.1"), sell_high=Decimal("0.25")),
+)
+SCREEN_FIXED_BANDS = dict(max_days=20, positive_spread_only=False, bands=PremiumBandParams(fixed=((750, 1000), (100, 300))))
 
 
 @dataclass(frozen=True)
