@@ -17,6 +17,7 @@ from thetadesk.sources.market import load_instruments as _load_instruments
 from thetadesk.sources.market import load_quotes as _load_quotes
 from thetadesk.sources.market import load_tick_archive as _load_tick_archive
 from thetadesk.sources.tables import Tables, lit_date
+from thetadesk.sources.tick_files import read_tick_files
 
 
 def load_instruments(spark: SparkSession, data_dir: str, exchange: str | None = None) -> DataFrame:
@@ -34,6 +35,11 @@ def load_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_tick_archive(Tables(spark, data_dir).ticks)
 
 
+def load_tick_batch_files(spark: SparkSession, path: str) -> DataFrame:
+    """Ticks from a folder of raw pickled batch files, in the archive's arrival-time form."""
+    return _load_tick_archive(read_tick_files(spark, path))
+
+
 def load_account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account snapshots flattened to one row per net position."""
     return _load_account_snapshots(Tables(spark, data_dir).account_snapshots)
