@@ -271,3 +271,19 @@ def test_premium_bands_worked_example(spark):
     spots = spark.createDataFrame([("NIFTY", 18000.0)], "underlying string, spot double")
     r = premium_bands(spots).first()
     assert (r["buy_min"], r["buy_max"], r["sell_min"], r["sell_max"]) == (635, 952, 105, 211)
+
+
+def test_open_risk_has_a_zero_row_for_a_sheet_without_spreads(spark):
+    from thetadesk.operators.ledger import open_risk
+    from thetadesk.sources.ledger import load_spread_grid, sheet_accounts
+
+    # made-up spreads sheets: account 1 holds one spread expiring in 10 days, account 2 none
+    title = ["Live Spreads", "", "Updated At: 2024-01-05 15:30:00"]
+    header = ["Instrument", "Qty", "Entry Timestamp", "P/L", "Max Loss", "Spread Number"]
+    spread = ["NIFTY 15 JAN 2024 21600CE - NIFTY 15 JAN 2024 21950CE", "2", "2024-01-03 11:27:35", "100.0", "95000.5", "1"]
+    rows = [(1, 1, "spreads", 1, title), (2, 1, "spreads", 2, header), (3, 1, "spreads", 3, spread),
+            (4, 2, "spreads", 1, title), (5, 2, "spreads", 2, header)]
+    lr = spark.createDataFrame(rows, "row_id long, account_id long, sheet string, row_no int, cells array<string>")
+    got = {r["account_id"]: r for r in open_risk(load_spread_grid(lr), dt.datetime(2024, 1, 5, 12, 0), sheet_accounts(lr)).collect()}
+    assert (got[1]["total_max_loss"], got[1]["avg_max_loss"], got[1]["min_days"]) == (95000, 95000, 9)
+    assert (got[2]["total_max_loss"], got[2]["avg_max_loss"], got[2]["min_days"]) == (0, 0, 0)

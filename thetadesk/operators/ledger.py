@@ -239,11 +239,12 @@ def days_to_expiry(expiry: Column, as_of: datetime) -> Column:
     return F.floor(diff / F.lit(MICROS_PER_DAY)).cast("int")
 
 
-def open_risk(spread_rows: DataFrame, as_of: datetime) -> DataFrame:
+def open_risk(spread_rows: DataFrame, as_of: datetime, accounts: DataFrame | None = None) -> DataFrame:
     """Per account in the spreads sheet: truncated total and mean max loss, and minimum
     days to expiry, over spreads with days > 0 (all 0 when none count).
 
-    A spread's expiry is its long leg's.
+    A spread's expiry is its long leg's. ``accounts`` (one ``account_id`` column) lists
+    every account with a spreads sheet, so one without data rows still gets its zero row.
     """
     p = parse_label(long_leg_of(F.col("label")))
     s = spread_rows.withColumn("days", days_to_expiry(p.getField("expiry"), as_of))
@@ -254,6 +255,8 @@ def open_risk(spread_rows: DataFrame, as_of: datetime) -> DataFrame:
         F.avg(loss).alias("mean"),
         F.min(F.when(counted, F.col("days"))).alias("min_days"),
     )
+    if accounts is not None:
+        agg = accounts.select("account_id").distinct().join(agg, "account_id", "left")
     return agg.select(
         "account_id",
         F.coalesce(F.col("total").cast("bigint"), F.lit(0).cast("bigint")).alias("total_max_loss"),

@@ -25,7 +25,8 @@ r AS (
        coalesce(CAST(trunc(sum(CASE WHEN days > 0 THEN CAST(max_loss AS DECIMAL(20,4)) END)) AS BIGINT), 0) AS total_max_loss,
        coalesce(CAST(trunc(avg(CASE WHEN days > 0 THEN CAST(max_loss AS DECIMAL(20,4)) END)) AS BIGINT), 0) AS avg_max_loss,
        coalesce(min(CASE WHEN days > 0 THEN days END), 0) AS min_days
-FROM d GROUP BY account_id
+FROM (SELECT DISTINCT account_id FROM ledger_rows WHERE sheet = 'spreads') sa LEFT JOIN d USING (account_id)
+  GROUP BY account_id
 ), accts AS (
   SELECT account_id FROM account_snapshots UNION SELECT account_id FROM ledger_rows UNION SELECT account_id FROM order_pairs
 ), risk0 AS (

@@ -19,7 +19,7 @@ from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
 from thetadesk.sources import sinks
 from thetadesk.sources.exports import read_trade_exports
-from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid
+from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid, sheet_accounts
 from thetadesk.sources.ledger import load_tradebooks as _load_tradebooks
 from thetadesk.sources.tables import Tables, latest_quote_time, lit_ts
 
@@ -314,7 +314,7 @@ def spread_pnl(spark: SparkSession, data_dir: str, as_of: datetime | None = None
 def open_risk(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Per account open max loss and minimum days to expiry."""
     t = Tables(spark, data_dir)
-    return ledger_ops.open_risk(load_spread_grid(t.ledger_rows), resolve_as_of(t, as_of))
+    return ledger_ops.open_risk(load_spread_grid(t.ledger_rows), resolve_as_of(t, as_of), sheet_accounts(t.ledger_rows))
 
 
 def new_ledger_entries(t: Tables, as_of: datetime) -> DataFrame:

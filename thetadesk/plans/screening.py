@@ -21,7 +21,7 @@ from thetadesk.operators import screening as screen_ops
 from thetadesk.params import RISK, SCREEN, RiskParams, ScreenParams
 from thetadesk.plans.ledger import resolve_as_of
 from thetadesk.sources import sinks
-from thetadesk.sources.ledger import load_spread_grid
+from thetadesk.sources.ledger import load_spread_grid, sheet_accounts
 from thetadesk.sources.market import load_quotes as _load_quotes
 from thetadesk.functions.timecols import is_weekend
 from thetadesk.sources.tables import Tables, lit_date, lit_ts, union_all
@@ -184,7 +184,7 @@ def margin_gate(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
 def risk_admission(spark: SparkSession, data_dir: str, as_of: datetime | None = None, params: RiskParams = RISK) -> DataFrame:
     """Per account of the spreads sheet, the probability of entering on one attempt."""
     t = Tables(spark, data_dir)
-    risk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), resolve_as_of(t, as_of))
+    risk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), resolve_as_of(t, as_of), sheet_accounts(t.ledger_rows))
     return risk_ops.risk_admission(risk, params)
 
 
@@ -247,7 +247,9 @@ def account_risk_report(spark: SparkSession, data_dir: str, as_of: datetime | No
     t = Tables(spark, data_dir)
     a = resolve_as_of(t, as_of)
     accounts = _all_accounts(t)
-    orisk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), a).select("account_id", "total_max_loss", "min_days")
+    orisk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), a, sheet_accounts(t.ledger_rows)).select(
+        "account_id", "total_max_loss", "min_days"
+    )
     margin = risk_ops.margin_gate(t.account_snapshots, a, risk).select("account_id", "live_balance")
     pnl = (
         risk_ops.net_broker_pnl(t.account_snapshots.filter(F.col("fetched_at") <= lit_ts(a)))

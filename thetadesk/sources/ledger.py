@@ -123,6 +123,11 @@ def load_spread_grid(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def sheet_accounts(ledger_rows: DataFrame, sheet: str = "spreads") -> DataFrame:
+    """Accounts that exported the given sheet, with or without data rows."""
+    return ledger_rows.filter(F.col("sheet") == sheet).select("account_id").distinct()
+
+
 def sheet_updated_at(ledger_rows: DataFrame) -> DataFrame:
     """The ``Updated At:`` stamp of each account's sheets, from their first row."""
     first = ledger_rows.filter(F.col("row_no") == 1)
