@@ -65,8 +65,12 @@ def resolve_underlyings(instruments: DataFrame, names: IndexNames = INDEX) -> Da
 
 
 def option_contracts(instruments: DataFrame) -> DataFrame:
-    """One row per (name, expiry, strike, type) of CE/PE master rows; the smallest token wins."""
-    opts = contract_master(instruments).filter(F.col("instrument_type").isin("CE", "PE"))
+    """One row per (name, expiry, strike, type) of CE/PE master rows; the smallest token wins.
+
+    Master copies (rows sharing a token) collapse in the same aggregation, so the master
+    needs no separate de-duplication shuffle here.
+    """
+    opts = instruments.filter(F.col("instrument_type").isin("CE", "PE"))
     return opts.groupBy(
         F.col("name").alias("underlying"),
         "expiry",
