@@ -65,11 +65,25 @@ def test_bar_stream_equals_batch_bars(spark, sf0001, tmp_path):
         assert rows_of(got, tick_bars.BAR_COLUMNS) == rows_of(want, tick_bars.BAR_COLUMNS)
 
 
-def test_fill_pairing_stream_equals_batch(spark, sf001, tmp_path):
+def test_fill_pairing_stream_equals_batch_across_a_restart(spark, sf001, tmp_path):
     events = Tables(spark, sf001).order_events
-    split_in_arrival_order(events, "received_at", str(tmp_path / "src"), 6)
-    q = fill_pairing.start_fill_pairing_stream(spark, f"{tmp_path}/src/*", str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
-    q.awaitTermination()
+    parts = split_in_arrival_order(events, "received_at", str(tmp_path / "staged"), 6)
+    src = tmp_path / "src"
+    src.mkdir()
+
+    def arrive(names):
+        for p in names:
+            spark.read.parquet(p).coalesce(1).write.parquet(f"{src}/{p.rsplit('/', 1)[1]}")
+            time.sleep(0.02)
+
+    def run():
+        q = fill_pairing.start_fill_pairing_stream(spark, f"{src}/*", str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1)
+        q.awaitTermination()
+
+    arrive(parts[:3])
+    run()
+    arrive(parts[3:])
+    run()
     got = spark.read.parquet(str(tmp_path / "out"))
     cols = ["account_id", "sell_order_id", "buy_order_id"]
     assert rows_of(got, cols) == rows_of(fill_pairing.pair_fill_events(spark, sf001), cols)
