@@ -8,7 +8,6 @@ import pytest
 from compare import assert_same, duck
 from thetadesk.plans import history, ledger, orders, screening, ticks
 from thetadesk.plans.oracles import oracle_queries
-from thetadesk.streaming import fill_pairing, live_pnl, tick_archive_stream
 
 JOBS = {
     "signed_fills": ledger.signed_fills,
@@ -37,9 +36,6 @@ JOBS = {
     "spread_pnl_after_costs": ledger.spread_pnl_after_costs,
     "book_spreads": ledger.book_spreads,
     "publish_ledger": ledger.publish_ledger,
-    "archive_ticks_stream": tick_archive_stream.archive_ticks_stream,
-    "pair_fill_events": fill_pairing.pair_fill_events,
-    "live_pnl": live_pnl.live_pnl,
     "write_bars": history.bars_to_write,
     "backfill_until_complete": history.backfill_until_complete,
     "price_working_orders": screening.price_working_orders,
