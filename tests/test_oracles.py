@@ -74,6 +74,7 @@ JOBS = {
     "merge_bars": history.merge_bars,
     "load_bars": history.load_bars,
     "normalize_times": history.normalize_times,
+    "normalize_fill_times": history.normalize_fill_times,
     "chunk_requests": history.chunk_requests,
     "history_backfill": history.history_backfill,
     "coverage_gaps": history.coverage_gaps,

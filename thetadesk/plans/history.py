@@ -68,6 +68,13 @@ def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.normalize_bar_times(Tables(spark, data_dir).bars)
 
 
+def normalize_fill_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills with their execution time cut to whole seconds (the fills part of the time
+    normalisation), one row per fill row."""
+    fills = hist.normalize_fill_times(Tables(spark, data_dir).fills)
+    return fills.select("trade_id", "account_id", "export_file", "row_no", F.col("order_execution_time").alias("executed_at"))
+
+
 def bars_to_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows ``write_bars`` stores for the merged history: one close per bar."""
     return merge_bars(spark, data_dir).select("instrument_token", "interval", "bar_ts", "close")
