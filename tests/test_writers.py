@@ -106,3 +106,12 @@ def test_append_new_keys_dedupes_batch(spark, tmp_path):
     assert sinks.append_new_keys(df, path, ["k"]).count() == 2
     assert sinks.append_new_keys(df, path, ["k"]).count() == 0
     assert spark.read.parquet(path).count() == 2
+
+
+def test_booked_spreads_append_to_the_ledger_once(spark, sf0001, tmp_path):
+    path = str(tmp_path / "ledger")
+    first = ledger.append_booked_spreads(spark, sf0001, path)
+    n = first.count()
+    assert n == ledger.append_new_entries(spark, sf0001).filter("is_new").count()
+    assert ledger.append_booked_spreads(spark, sf0001, path).count() == 0
+    assert spark.read.parquet(path).count() == n

@@ -328,6 +328,22 @@ def append_new_entries(spark: SparkSession, data_dir: str, as_of: datetime | Non
     return new_ledger_entries(t, resolve_as_of(t, as_of))
 
 
+def append_booked_spreads(spark: SparkSession, data_dir: str, ledger_path: str, as_of: datetime | None = None) -> DataFrame:
+    """Append the spreads booked from the trade exports to the ledger table at
+    ``ledger_path``, each (account, label, entry time) once; returns the rows appended.
+
+    Keys already in the exported spreads sheets or in the table are skipped, so running
+    the job again with the same exports appends nothing.
+    """
+    t = Tables(spark, data_dir)
+    a = resolve_as_of(t, as_of)
+    sinks.guard_not_reading(ledger_path, [data_dir])
+    spreads, _ = spread_ledger(t.fills, t.instruments, t.quote_snaps, t.bars, a)
+    sheet = load_spread_grid(t.ledger_rows).select(*ledger_ops.ENTRY_KEYS)
+    fresh = spreads.select(*SPREAD_LEDGER_COLUMNS).join(sheet, ledger_ops.ENTRY_KEYS, "left_anti")
+    return sinks.append_new_keys(fresh, ledger_path, ledger_ops.ENTRY_KEYS)
+
+
 def number_spreads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Numbers for newly booked spreads after each ledger's existing ones."""
     t = Tables(spark, data_dir)
