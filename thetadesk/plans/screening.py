@@ -23,6 +23,7 @@ from thetadesk.plans.ledger import resolve_as_of
 from thetadesk.sources import sinks
 from thetadesk.sources.ledger import load_spread_grid, sheet_accounts
 from thetadesk.sources.market import load_quotes as _load_quotes
+from thetadesk.sources.market import with_best_prices
 from thetadesk.functions.timecols import is_weekend
 from thetadesk.sources.tables import Tables, lit_date, lit_ts, union_all
 
@@ -52,11 +53,12 @@ def chain_mark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per option contract and poll minute, the last two-sided mark and ask - bid.
 
     One aggregation keyed by (token, minute) with the ordering as a struct: hot contracts
-    are combined on the map side.
+    are combined on the map side. Exactly repeated quote rows cannot change which row is
+    last, so the quotes are not de-duplicated first (which would shuffle the whole table).
     """
     t = Tables(spark, data_dir)
     opts = t.instruments.filter(F.col("instrument_type").isin("CE", "PE")).select("instrument_token").distinct()
-    q = _load_quotes(t.quote_snaps).join(opts, "instrument_token", "left_semi")
+    q = with_best_prices(t.quote_snaps).join(opts, "instrument_token", "left_semi")
     b, a, last = F.col("bid"), F.col("ask"), F.col("last_price")
     m = q.select(
         "instrument_token",
