@@ -147,8 +147,12 @@ def store_history(requests: DataFrame, bars: DataFrame, root: str, hours: Sessio
     served = with_month(hist.serve_requests(pending, bars))
     stored = sinks.read_if_exists(spark, f"{root}/bars")
     if stored is not None:
-        touched = served.select("interval", "month").distinct()
-        old = stored.join(touched, ["interval", "month"], "left_semi").select(*served.columns)
+        served = sinks.checkpointed(served, required=True)
+        # (interval, month) pairs: at most four intervals per calendar month, so the list is
+        # small whatever the data size; as literals they prune the stored partitions.
+        part = F.concat_ws("|", "interval", "month")
+        touched = [r["p"] for r in served.select(part.alias("p")).distinct().collect()]
+        old = stored.filter(part.isin(touched)).select(*served.columns)
         served = hist.merge_bars(old.unionByName(served).drop("month")).transform(with_month)
     served = sinks.checkpointed(served, required=True)
     sinks.overwrite_partitions(served, f"{root}/bars", ["interval", "month"])
