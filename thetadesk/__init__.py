@@ -3,8 +3,9 @@
 Sub-packages:
 
 * ``functions``: column expressions (symbol and label codecs, marks, costs, wall time);
-* ``sources``: table loaders and sinks;
+* ``sources``: table loaders, raw file readers (trade exports, tick batch files) and sinks;
 * ``operators``: DataFrame-to-DataFrame operators;
 * ``plans``: jobs of ``(spark, data_dir)`` that read the tables and compose operators;
-* ``streaming``: Structured Streaming forms of the tick, fill and P&L jobs.
+* ``streaming``: Structured Streaming jobs: tick archive, bars, fill pairing, live P&L and the
+  live stale-feed monitor.
 """
