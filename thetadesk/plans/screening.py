@@ -209,29 +209,48 @@ def _all_accounts(t: Tables, with_pairs: bool = True) -> DataFrame:
     return union_all(parts).distinct()
 
 
-def _account_risk(t: Tables, as_of: datetime, accounts: DataFrame) -> DataFrame:
-    """open_risk for the given accounts; an account without a spreads sheet has no open risk."""
-    risk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), as_of)
-    return accounts.join(risk, "account_id", "left").select(
-        "account_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast(ty).alias(c) for c, ty in (("total_max_loss", "bigint"), ("avg_max_loss", "bigint"), ("min_days", "int"))],
-    )
+def account_gate(t: Tables, as_of: datetime, day: date, risk: RiskParams = RISK) -> DataFrame:
+    """Per account in any of the snapshot, ledger and pair tables: live balance and margin
+    check, traded flag, open risk of its spreads sheet (NULL without one), entry
+    probability and the resulting permission. Each input is aggregated once per account,
+    then joined on the account key.
 
-
-def entry_gate(t: Tables, as_of: datetime, day: date, risk: RiskParams = RISK) -> DataFrame:
+    An account without a spreads sheet counts as having no open risk for the probability.
+    """
     accounts = _all_accounts(t)
-    margin = risk_ops.margin_gate(t.account_snapshots, as_of, risk).select("account_id", F.col("passed").alias("margin_ok"))
+    margin = risk_ops.margin_gate(t.account_snapshots, as_of, risk).select(
+        "account_id", "live_balance", F.col("passed").alias("margin_ok")
+    )
     traded = risk_ops.traded_today(t.order_pairs, day, as_of)
-    admit = risk_ops.risk_admission(_account_risk(t, as_of, accounts), risk).select("account_id", F.col("p").alias("risk_p"))
-    g = accounts.join(margin, "account_id", "left").join(traded, "account_id", "left").join(admit, "account_id", "left")
+    orisk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), as_of, sheet_accounts(t.ledger_rows))
+    g = accounts.join(margin, "account_id", "left").join(traded, "account_id", "left").join(orisk, "account_id", "left")
+
+    def zero(c: str, ty: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast(ty)
+
+    admit = risk_ops.admission(zero("total_max_loss", "bigint"), zero("avg_max_loss", "bigint"), zero("min_days", "int"), risk)
     g = g.select(
         "account_id",
+        "live_balance",
+        "total_max_loss",
+        "min_days",
         F.coalesce("margin_ok", F.lit(False)).alias("margin_ok"),
         F.coalesce("traded", is_weekend(lit_date(day))).alias("traded"),
-        "risk_p",
+        admit["p"].alias("risk_p"),
     )
-    return g.withColumn(
-        "allowed", F.col("margin_ok") & ~F.col("traded") & F.coalesce(F.col("risk_p") > 0, F.lit(False))
+    return g.withColumn("allowed", F.col("margin_ok") & ~F.col("traded") & F.coalesce(F.col("risk_p") > 0, F.lit(False)))
+
+
+def entry_gate(t: Tables, as_of: datetime, day: date, risk: RiskParams = RISK) -> DataFrame:
+    return account_gate(t, as_of, day, risk).select("account_id", "margin_ok", "traded", "risk_p", "allowed")
+
+
+def _account_risk(t: Tables, as_of: datetime, accounts: DataFrame) -> DataFrame:
+    """open_risk for the given accounts; an account without a spreads sheet has no open risk."""
+    risk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), as_of)
+    return accounts.join(risk, "account_id", "left").select(
+        "account_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast(ty).alias(c) for c, ty in (("total_max_loss", "bigint"), ("avg_max_loss", "bigint"), ("min_days", "int"))],
     )
 
 
@@ -248,21 +267,12 @@ def account_risk_report(spark: SparkSession, data_dir: str, as_of: datetime | No
     """One line per account: open risk, live balance, latest broker P&L and entry permission."""
     t = Tables(spark, data_dir)
     a = resolve_as_of(t, as_of)
-    accounts = _all_accounts(t)
-    orisk = ledger_ops.open_risk(load_spread_grid(t.ledger_rows), a, sheet_accounts(t.ledger_rows)).select(
-        "account_id", "total_max_loss", "min_days"
-    )
-    margin = risk_ops.margin_gate(t.account_snapshots, a, risk).select("account_id", "live_balance")
     pnl = (
         risk_ops.net_broker_pnl(t.account_snapshots.filter(F.col("fetched_at") <= lit_ts(a)))
         .groupBy("account_id")
         .agg(F.max_by("pnl", F.struct("fetched_at", "snapshot_id")).alias("broker_pnl"))
     )
-    gate = entry_gate(t, a, a.date(), risk).select("account_id", "allowed")
-    return (
-        accounts.join(orisk, "account_id", "left")
-        .join(margin, "account_id", "left")
-        .join(pnl, "account_id", "left")
-        .join(gate, "account_id", "left")
-        .select("account_id", "total_max_loss", "min_days", "live_balance", "broker_pnl", "allowed")
+    gate = account_gate(t, a, a.date(), risk)
+    return gate.join(pnl, "account_id", "left").select(
+        "account_id", "total_max_loss", "min_days", "live_balance", "broker_pnl", "allowed"
     )
