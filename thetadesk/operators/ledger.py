@@ -46,10 +46,15 @@ def intrinsic_value(close: Column, strike: Column, opt_type: Column) -> Column:
 
 def daily_bars(bars: DataFrame) -> DataFrame:
     """Daily bars keyed by (token, date); repeated fetches keep the highest fetch_id."""
-    day = bars.filter(F.col("interval") == "day").select(
+    day = daily_rows(bars)
+    return day.groupBy("instrument_token", "bar_date").agg(F.max_by("close", "fetch_id").alias("close"))
+
+
+def daily_rows(bars: DataFrame) -> DataFrame:
+    """Daily bar rows as (token, bar_date, close, fetch_id), repeats not yet resolved."""
+    return bars.filter(F.col("interval") == "day").select(
         "instrument_token", F.to_date("bar_ts").alias("bar_date"), "close", "fetch_id"
     )
-    return day.groupBy("instrument_token", "bar_date").agg(F.max_by("close", "fetch_id").alias("close"))
 
 
 def settlement_closes(pairs: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:
@@ -57,7 +62,8 @@ def settlement_closes(pairs: DataFrame, instruments: DataFrame, bars: DataFrame)
     [expiry - 1 day, expiry]; the highest fetch_id wins among repeated fetches.
 
     The look-back window is exploded into its two candidate dates, so the bar lookup is a
-    plain equi-join on (token, date).
+    plain equi-join on (token, date) against the daily bar rows; repeated fetches are
+    resolved after the join, so only the bars of wanted dates are aggregated.
     """
     tokens = resolve_underlyings(instruments)
     wanted = pairs.select("underlying", "expiry").distinct().join(tokens, "underlying", "left")
@@ -67,7 +73,8 @@ def settlement_closes(pairs: DataFrame, instruments: DataFrame, bars: DataFrame)
         F.col("token").alias("instrument_token"),
         F.explode(F.array(F.date_sub("expiry", 1), F.col("expiry"))).alias("bar_date"),
     )
-    hits = cands.join(daily_bars(bars), ["instrument_token", "bar_date"])
+    found = cands.join(daily_rows(bars), ["instrument_token", "bar_date"])
+    hits = found.groupBy("underlying", "expiry", "bar_date").agg(F.max_by("close", "fetch_id").alias("close"))
     best = hits.groupBy("underlying", "expiry").agg(
         F.max_by(F.struct(F.col("bar_date").alias("close_date"), "close"), F.col("bar_date")).alias("b")
     )
@@ -139,20 +146,18 @@ def settlement_close_series(legs: DataFrame, instruments: DataFrame, bars: DataF
     """Per underlying with expired legs: its daily closes from the day before its earliest
     expired expiry to its latest, one per date (highest fetch_id).
 
-    The bar lookup is an equi-join on the token with the date range as a residual filter;
-    the range table has one row per underlying.
+    The bar lookup is an equi-join on the token with the date range as a residual filter
+    (the range table has one row per underlying); repeated fetches are resolved after the
+    join, so only bars inside the ranges are aggregated.
     """
     decoded = with_decoded_label(legs.select("label").distinct()).filter(F.col("expiry").isNotNull())
     expired = decoded.filter(leg_status(F.col("expiry"), as_of) == "expired")
     ranges = expired.groupBy("underlying").agg(F.min("expiry").alias("lo"), F.max("expiry").alias("hi"))
     tokens = resolve_underlyings(instruments)
     r = ranges.join(tokens, "underlying").filter(F.col("token").isNotNull())
-    d = daily_bars(bars)
-    return (
-        d.join(r, d["instrument_token"] == r["token"])
-        .filter(F.col("bar_date").between(F.date_sub("lo", 1), F.col("hi")))
-        .select("underlying", F.col("bar_date").alias("date"), "close")
-    )
+    d = daily_rows(bars)
+    inside = d.join(r, d["instrument_token"] == r["token"]).filter(F.col("bar_date").between(F.date_sub("lo", 1), F.col("hi")))
+    return inside.groupBy("underlying", F.col("bar_date").alias("date")).agg(F.max_by("close", "fetch_id").alias("close"))
 
 
 def revalue_positions(legs: DataFrame, instruments: DataFrame, quote_snaps: DataFrame, as_of: datetime) -> DataFrame:
