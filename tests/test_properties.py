@@ -63,3 +63,15 @@ def test_partitioning_and_order_change_nothing(spark, sf001, table, job):
     df = spark.read.parquet(f"{sf001}/{table}.parquet")
     shuffled = df.withColumn("_r", F.rand(11)).repartition(13, "_r").sortWithinPartitions("_r").drop("_r")
     assert rows(job(df.coalesce(1))) == rows(job(shuffled))
+
+
+def test_global_sequence_numbers_rows_in_order_without_gaps(spark):
+    from thetadesk.operators.sequence import global_sequence
+
+    rnd = random.Random(3)
+    data = [(f"f{rnd.randrange(50):02d}", rnd.randrange(10_000), i) for i in range(5_000)]
+    df = spark.createDataFrame(data, "file string, row int, id long").repartition(9)
+    got = [(r["file"], r["row"], r["id"], r["seq"]) for r in global_sequence(df, ["file", "row", "id"], partitions=7).collect()]
+    got.sort(key=lambda r: r[3])
+    assert [r[3] for r in got] == list(range(1, len(data) + 1))
+    assert [r[:3] for r in got] == sorted(data)
