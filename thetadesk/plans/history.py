@@ -83,24 +83,30 @@ def bars_to_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rounds(requests: DataFrame, bars: DataFrame, hours: SessionHours = SESSION) -> tuple[DataFrame, int]:
     """Repeat gap detection and serving until a round adds no bar.
 
-    Starts from an empty store. Each round turns the current gaps of the valid requests into
-    date-range requests, serves them from ``bars`` and merges the new bars in. Returns the
-    gaps no stored bar can close and the number of rounds that added bars. Each round's
-    store is checkpointed when the session has a checkpoint folder.
+    Starts from an empty store, where every valid day or 5-minute request is one gap over
+    its whole span, so the first round serves the requests themselves. Each later round
+    turns the current gaps into date-range requests, serves them from ``bars`` and adds the
+    bars not stored yet (so the store never holds a timestamp twice and needs no re-merge).
+    Returns the gaps no stored bar can close and the number of rounds that added bars. Each
+    round's additions and store are checkpointed when the session has a checkpoint folder.
     """
     valid = hist.valid_requests(requests)
-    store = bars.select(*hist.MERGED_COLUMNS, "fetch_id").limit(0)
+    key = ["instrument_token", "interval", "bar_ts"]
+    store = None
     rounds = 0
     while True:
-        gaps = hist.coverage_gaps(valid, store, hours)
-        wanted = hist.gap_requests(gaps, valid)
-        served = hist.serve_requests(wanted, bars)
-        new = served.join(store.select("instrument_token", "interval", "bar_ts"), ["instrument_token", "interval", "bar_ts"], "left_anti")
+        if store is None:
+            new = hist.serve_requests(valid.filter(F.col("interval").isin("day", "5minute")), bars)
+        else:
+            wanted = hist.gap_requests(hist.coverage_gaps(valid, store, hours), valid)
+            new = hist.serve_requests(wanted, bars).join(store.select(*key), key, "left_anti")
         new = sinks.checkpointed(new)
         if new.isEmpty():
             break
         rounds += 1
-        store = sinks.checkpointed(hist.merge_bars(store.unionByName(new)))
+        store = new if store is None else sinks.checkpointed(store.unionByName(new))
+    if store is None:
+        store = bars.select(*hist.MERGED_COLUMNS, "fetch_id").limit(0)
     return hist.coverage_gaps(valid, store, hours), rounds
 
 
