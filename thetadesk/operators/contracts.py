@@ -125,22 +125,33 @@ def quoted_chain(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetime
     )
 
 
-def index_spots(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetime, names: IndexNames = INDEX) -> DataFrame:
-    """Per index underlying, spot = last price of its index row's current quote."""
-    master = contract_master(instruments)
+def index_rows(instruments: DataFrame, names: IndexNames = INDEX) -> DataFrame:
+    """Tokens of the index rows (NIFTY 50, NIFTY BANK) with the underlying each prices."""
     by_symbol = _map_literal([(s, u) for u, s in names.index_rows])
-    wanted = master.filter(F.col("tradingsymbol").isin(names.index_symbols)).select(
-        "instrument_token", F.element_at(by_symbol, F.col("tradingsymbol")).alias("underlying")
+    return (
+        instruments.filter(F.col("tradingsymbol").isin(names.index_symbols))
+        .select("instrument_token", F.element_at(by_symbol, F.col("tradingsymbol")).alias("underlying"))
+        .distinct()
     )
-    spots = latest_quotes(quote_snaps, as_of, wanted).select("instrument_token", F.col("last_price").alias("spot"))
-    per_name = wanted.join(spots, "instrument_token").filter(F.col("spot").isNotNull())
+
+
+def spots_from_quotes(index_tokens: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per index underlying, spot = last price of its index row's current quote."""
+    spots = quotes.select("instrument_token", F.col("last_price").alias("spot"))
+    per_name = index_tokens.join(spots, "instrument_token").filter(F.col("spot").isNotNull())
     return per_name.groupBy("underlying").agg(F.max_by("spot", "instrument_token").alias("spot"))
 
 
-def front_futures(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetime) -> DataFrame:
-    """Per underlying, the unexpired future with the earliest expiry and its mid_or_last mark.
+def index_spots(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetime, names: IndexNames = INDEX) -> DataFrame:
+    """Per index underlying, spot = last price of its index row's current quote."""
+    wanted = index_rows(instruments, names)
+    return spots_from_quotes(wanted, latest_quotes(quote_snaps, as_of, wanted))
+
+
+def front_future_contracts(instruments: DataFrame, as_of: datetime) -> DataFrame:
+    """Per underlying, the unexpired future with the earliest expiry, from the master only.
 
-    Two distinct tokens sharing that expiry give no row; no quote gives a NULL mark.
+    Two distinct tokens sharing that expiry give no row.
     """
     futs = contract_master(instruments).filter(
         (F.col("instrument_type") == "FUT") & (F.col("expiry") >= F.to_date(lit_ts(as_of)))
@@ -148,7 +159,7 @@ def front_futures(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetim
     per_expiry = futs.groupBy("name", "expiry").agg(
         F.count(F.lit(1)).alias("n"), F.min("instrument_token").alias("instrument_token")
     )
-    front = (
+    return (
         per_expiry.groupBy("name")
         .agg(F.min_by(F.struct("n", "instrument_token", "expiry"), F.col("expiry")).alias("f"))
         .filter(F.col("f.n") == 1)
@@ -158,6 +169,12 @@ def front_futures(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetim
             F.col("f.expiry").alias("expiry"),
         )
     )
+
+
+def front_futures(instruments: DataFrame, quote_snaps: DataFrame, as_of: datetime) -> DataFrame:
+    """Per underlying, the unexpired future with the earliest expiry and its mid_or_last mark;
+    no quote gives a NULL mark."""
+    front = front_future_contracts(instruments, as_of)
     quotes = latest_quotes(quote_snaps, as_of, front)
     return front.join(quotes, "instrument_token", "left").select(
         "underlying",
