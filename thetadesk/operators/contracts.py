@@ -32,8 +32,10 @@ def resolve_underlyings(instruments: DataFrame, names: IndexNames = INDEX) -> Da
 
     A name matches NSE rows whose tradingsymbol equals it. Only when nothing matches are its
     aliases tried. The token is the single matching token; none or several give NULL.
+    Master copies collapse in the distinct names and the distinct-token count, so the
+    master needs no separate de-duplication here.
     """
-    master = contract_master(instruments)
+    master = instruments
     wanted = master.filter(F.col("exchange") == "NFO").select(F.col("name").alias("underlying")).distinct()
     alias_map = F.create_map(
         *[x for k, v in names.aliases for x in (F.lit(k), F.array(*[F.lit(a) for a in v]))]
