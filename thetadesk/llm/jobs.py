@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thetadesk.llm import bpe, language, licenses, toxicity, urls
+from thetadesk.llm import bpe, contamination, exact_copies, language, licenses, toxicity, urls
 from thetadesk.llm.batches import fold
 from thetadesk.sources.tables import read_table
 
@@ -74,3 +74,13 @@ def digest_tokens(encoded: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, one row for each document and item."""
+    return contamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy that stays and the group size for every document."""
+    return exact_copies.group_copies(read_table(spark, data_dir, "documents"))
