@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thetadesk.llm import bpe, contamination, exact_copies, language, licenses, toxicity, urls
+from thetadesk.llm import bpe, contamination, exact_copies, language, licenses, similar_sets, toxicity, urls
 from thetadesk.llm.batches import fold
 from thetadesk.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy that stays and the group size for every document."""
     return exact_copies.group_copies(read_table(spark, data_dir, "documents"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of similar documents that each document belongs to."""
+    return similar_sets.find_classes(read_table(spark, data_dir, "documents"))
