@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thetadesk.llm import bpe, contamination, exact_copies, language, licenses, similar_sets, toxicity, urls
+from thetadesk.llm import bpe, contamination, exact_copies, language, licenses, repeated_spans, similar_sets, toxicity, urls
 from thetadesk.llm.batches import fold
 from thetadesk.sources.tables import read_table
 
@@ -89,3 +89,10 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of similar documents that each document belongs to."""
     return similar_sets.find_classes(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the digest of the rest."""
+    found = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
