@@ -76,7 +76,7 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns = [id_col, "n_points", "size", "text_sha256"]
     alone = seen.join(shared, ["size", "head"], "left_anti").select(F.col(id_col), F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     short = seen.filter(F.col("size") <= HEAD).join(shared, ["size", "head"], "left_semi").select(*columns, "head", F.lit(-1).cast("long").alias("name"))
-    long = digests(docs, id_col, text_col, with_text=True).filter(F.col("size") > HEAD).join(shared, ["size", "head"], "left_semi")
+    long = digests(docs, id_col, text_col, with_text=True).filter(F.col("size") > HEAD).join(shared.hint("merge"), ["size", "head"], "left_semi")
     long = checkpointed(long.withColumn("row", F.monotonically_increasing_id()), required=True)
     named = long.select(*columns, "row").join(name_texts(long), "row").select(*columns, F.lit(b"").alias("head"), "name")
     members = checkpointed(short.unionByName(named), required=True)
@@ -90,6 +90,6 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The documents, with all their columns, without copies of others."""
     groups = checkpointed(group_copies(docs, id_col, text_col), required=True)
     gone = groups.filter(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    left = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    left = docs.join(gone.hint("merge"), F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
     repeated = groups.filter("kept and group_size > 1").groupBy(id_col).count().filter("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates([id_col])
