@@ -10,6 +10,8 @@ from thetadesk.plans import history, ledger, orders, screening, ticks
 from thetadesk.plans.oracles import oracle_queries
 
 JOBS = {
+    "sheet_update_stamps": ledger.sheet_update_stamps,
+    "history_holes": history.history_holes,
     "signed_fills": ledger.signed_fills,
     "load_tradebooks": ledger.load_tradebooks,
     "net_daily_fills": ledger.net_daily_fills,

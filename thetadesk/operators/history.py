@@ -7,7 +7,7 @@ then spread over its dates instead of landing on one task, and no range join is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thetadesk.functions.timecols import at_time, micros_of, time_of_day_micros
@@ -202,3 +202,22 @@ def normalize_fill_times(fills: DataFrame) -> DataFrame:
     return fills.withColumn(
         "order_execution_time", F.date_trunc("second", F.col("order_execution_time")).cast("timestamp_ntz")
     )
+
+
+def history_holes(bars: DataFrame) -> DataFrame:
+    """Gaps inside each stored series: the longest runs of expected times without a bar.
+
+    Expected are the times at which any series of the interval has a bar. The calendar of an
+    interval grows with the days traded, not with the instruments, so it is numbered with one
+    window; a hole is then a step of more than one between neighbouring bars of a series.
+    """
+    series = bars.select("instrument_token", "interval", "bar_ts").distinct()
+    times = bars.select("interval", "bar_ts").distinct()
+    calendar = times.withColumn("k", F.row_number().over(Window.partitionBy("interval").orderBy("bar_ts")))
+    w = Window.partitionBy("interval").orderBy("k")
+    calendar = calendar.select("interval", "bar_ts", "k", F.lag("bar_ts").over(w).alias("before"), F.lead("bar_ts").over(w).alias("after"))
+    own = Window.partitionBy("instrument_token", "interval").orderBy("k")
+    steps = series.join(calendar, ["interval", "bar_ts"]).select("*", F.lag("k").over(own).alias("last_k"), F.lag("after").over(own).alias("hole_from"))
+    return steps.filter(F.col("k") - F.col("last_k") > 1).select(
+        "instrument_token", "interval", "hole_from", F.col("before").alias("hole_to"), (F.col("k") - F.col("last_k") - 1).cast("bigint").alias("missing")
+    )

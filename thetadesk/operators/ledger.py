@@ -19,6 +19,7 @@ from thetadesk.functions.labels import long_leg_of, parse_label
 from thetadesk.functions.timecols import MICROS_PER_DAY, at_time
 from thetadesk.operators.contracts import latest_quotes, resolve_contracts, resolve_underlyings
 from thetadesk.params import SESSION, SessionHours
+from thetadesk.sources.sinks import same_key
 from thetadesk.sources.tables import lit_ts
 
 DESC = ["underlying", "expiry", "strike", "opt_type"]
@@ -277,10 +278,11 @@ def append_new_entries(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """The ledger's entries plus batch entries whose (account, label, entry_ts) is new.
 
     The batch is de-duplicated first, then anti-joined on the key, so appending the same
-    batch twice adds nothing.
+    batch twice adds nothing, entries without a time included.
     """
     have = existing.select(*ENTRY_KEYS).distinct()
-    new = batch.select(*ENTRY_KEYS).distinct().join(have, ENTRY_KEYS, "left_anti")
+    fresh = batch.select(*ENTRY_KEYS).distinct()
+    new = fresh.join(have.alias("have"), same_key("have", ENTRY_KEYS, fresh), "left_anti")
     return have.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 

@@ -159,9 +159,9 @@ def basket_fill_report(orders: DataFrame, states: DataFrame) -> DataFrame:
     quantity placed at or after the basket's creation: its average price, status and
     exchange time (NULL when no such order exists).
 
-    An as-of join written as a union of legs and orders ordered by time (orders of the same
-    time by order id), where each leg takes the next order row after it; no leg is paired
-    with every candidate order. The window spans one account's orders of one contract,
+    An as-of join written as a union of legs and orders, latest first (orders of the same time
+    by order id), where each leg takes the last order row before it: one pass over a key's rows,
+    and no leg is paired with every candidate order. Equal legs take the same order. The window spans one account's orders of one contract,
     side and size, which a contract's short life keeps small.
     """
     key = ["account_id", "tradingsymbol", "side", "quantity"]
@@ -173,8 +173,8 @@ def basket_fill_report(orders: DataFrame, states: DataFrame) -> DataFrame:
         F.struct("order_id", "average_price", "status", "exchange_timestamp").alias("o"),
     )
     u = legs.unionByName(ords, allowMissingColumns=True)
-    w = Window.partitionBy(*key).orderBy("t", "kind", F.col("o.order_id")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = u.withColumn("next_order", F.first(F.when(F.col("kind") == 1, F.col("o")), ignorenulls=True).over(w))
+    w = Window.partitionBy(*key).orderBy(F.desc("t"), F.desc("kind"), F.desc("o.order_id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = u.withColumn("next_order", F.last(F.when(F.col("kind") == 1, F.col("o")), ignorenulls=True).over(w))
     return nxt.filter(F.col("kind") == 0).select(
         "basket_id",
         "leg_no",

@@ -4,7 +4,8 @@
 one partition: rows are range-partitioned and sorted, each partition's row count is
 aggregated (one small row per partition), and a running sum over those counts gives each
 partition its offset. The offsets table has one row per shuffle partition, so it is
-broadcast with a proven size bound.
+broadcast with a proven size bound. The sorted rows are stored before they are counted:
+planned a second time, they would be cut at other boundaries.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thetadesk.sources.sinks import checkpointed
+
 
 def global_sequence(df: DataFrame, order_cols: list[str], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the order of ``order_cols``.
 
-    The order columns must identify rows uniquely for the numbering to be stable.
+    The order columns must identify rows uniquely for the numbering to be stable. The numbered
+    rows are stored in the session's checkpoint folder.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -24,6 +28,7 @@ def global_sequence(df: DataFrame, order_cols: list[str], name: str = "seq", par
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    tagged = checkpointed(tagged, required=True)
     offsets = (
         tagged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -2,8 +2,8 @@
 alerts and the tick archive.
 
 Ticks are the largest table and one index token carries a large share of them, so every
-tick operator is either a narrow transformation, a join to a small size-checked
-broadcast side, or an aggregation with map-side combine. None needs a window over a
+tick operator is either a narrow transformation, a join to a small
+side, or an aggregation with map-side combine. None needs a window over a
 token's or feed's full history.
 """
 
@@ -17,15 +17,6 @@ from thetadesk.operators.contracts import subscription_universe
 from thetadesk.params import INDEX, MONITOR, SESSION, IndexNames, MonitorParams, SessionHours
 from thetadesk.sources.market import contract_master
 
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave the join strategy to
-    the planner (sort-merge with adaptive skew splitting)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def in_session(ts: Column, hours: SessionHours = SESSION) -> Column:
     """Time of day within the capture window, both bounds included."""
     return time_of_day_micros(ts).between(micros_of(hours.capture_open), micros_of(hours.capture_close))
@@ -43,7 +34,7 @@ def enrich_ticks(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     clash = (set(ticks.columns) & set(master.columns)) - {"instrument_token"}
     t = ticks.select(*[F.col(c).alias(f"{c}_ticks" if c in clash else c) for c in ticks.columns])
     m = master.select(*[F.col(c).alias(f"{c}_instruments" if c in clash else c) for c in master.columns])
-    return t.join(broadcast_if_small(m), "instrument_token", "left")
+    return t.join(m, "instrument_token", "left")
 
 
 def tick_batch_stats(ticks: DataFrame) -> DataFrame:
@@ -81,27 +72,33 @@ def ticks_to_bars(ticks: DataFrame, intervals=("minute", "5minute", "60minute",
     """OHLC bars of the requested intervals, keyed by (token, interval, bar_start), from
     de-duplicated ticks whose exchange time lies within 09:15:00-15:30:00.
 
-    One pass over the tick table: the needed columns are projected, exact repeats are
-    dropped once, and every tick is expanded into its bar of each interval before a
-    single aggregation, so partial aggregation collapses the expansion before the shuffle.
-    A hot token is spread over its many bars, never held by one task.
+    Ticks become minute bars that carry the order keys of their open and close; longer bars
+    are rolled up from those, so the ticks are aggregated once. Exact repeats are told by two
+    64-bit hashes over all columns: only the columns that bars need are shuffled. A hot token is
+    spread over its many minutes, never held by one task.
     """
-    tod = time_of_day_micros(F.col("exchange_timestamp"))
-    kept = ticks.filter(
-        F.col("exchange_timestamp").isNotNull()
-        & tod.between(micros_of(hours.market_open), micros_of(hours.market_close))
-    ).dropDuplicates()
     ts = F.col("exchange_timestamp")
-    keys = F.array(*[F.struct(F.lit(iv).alias("interval"), bar_start_of(ts, iv, hours).alias("bar_start")) for iv in intervals])
-    ts_us = F.timestamp_diff("MICROSECOND", midnight(ts), ts)
-    t = kept.select("instrument_token", "batch_file", "last_price", ts_us.alias("_us"), F.explode(keys).alias("k"))
-    return t.groupBy("instrument_token", F.col("k.interval").alias("interval"), F.col("k.bar_start").alias("bar_start")).agg(
-        F.min_by("last_price", _price_order(F.col("_us"), False)).alias("open"),
+    tod = time_of_day_micros(ts)
+    inside = ticks.filter(ts.isNotNull() & tod.between(micros_of(hours.market_open), micros_of(hours.market_close)))
+    same = [F.xxhash64(*ticks.columns).alias("_h1"), F.xxhash64(F.lit(1), *reversed(ticks.columns)).alias("_h2")]
+    kept = inside.select("instrument_token", "batch_file", "last_price", "exchange_timestamp", *same).dropDuplicates()
+    us = F.timestamp_diff("MICROSECOND", midnight(ts), ts)
+    minutes = kept.groupBy("instrument_token", bar_start_of(ts, "minute", hours).alias("minute")).agg(
+        F.min(_price_order(us, False)).alias("open"),
+        F.min(_price_order(us, True)).alias("close"),
         F.max("last_price").alias("high"),
         F.min("last_price").alias("low"),
-        F.min_by("last_price", _price_order(F.col("_us"), True)).alias("close"),
         F.count(F.lit(1)).alias("ticks"),
     )
+    start = F.array(*[F.struct(F.lit(iv).alias("interval"), bar_start_of(F.col("minute"), iv, hours).alias("bar_start")) for iv in intervals])
+    bars = minutes.select("*", F.explode(start).alias("k")).groupBy("instrument_token", F.col("k.interval").alias("interval"), F.col("k.bar_start").alias("bar_start"))
+    return bars.agg(
+        (-F.min("open")["p"]).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        (-F.min("close")["p"]).alias("close"),
+        F.sum("ticks").alias("ticks"),
+    )
 
 
 ALERT_TYPE = "array<struct<at:bigint,seen:bigint>>"
@@ -198,9 +195,9 @@ def tick_archive(ticks: DataFrame, instruments: DataFrame, watchlist: DataFrame,
     """In-session ticks of the subscribed universe, enriched with contract attributes and
     dated by arrival. Rows repeated in the input stay repeated.
 
-    The universe is bounded by the watch list plus the index rows, and is size-checked
-    before it is broadcast into the join with the tick table.
+    The universe is bounded by the watch list, whose size is fixed, plus the index rows, so it
+    is broadcast into the join with the tick table.
     """
     uni = universe_attributes(instruments, watchlist)
     t = session_ticks(ticks, hours).select("batch_file", "received_at", "feed_id", "instrument_token", "last_price", "exchange_timestamp")
-    return t.join(broadcast_if_small(uni), "instrument_token").withColumn("date", F.to_date("received_at")).select(*ARCHIVE_COLUMNS)
+    return t.join(F.broadcast(uni), "instrument_token").withColumn("date", F.to_date("received_at")).select(*ARCHIVE_COLUMNS)

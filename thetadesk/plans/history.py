@@ -110,6 +110,11 @@ def backfill_rounds(requests: DataFrame, bars: DataFrame, hours: SessionHours =
     return hist.coverage_gaps(valid, store, hours), rounds
 
 
+def history_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps inside the stored price series."""
+    return hist.history_holes(Tables(spark, data_dir).bars)
+
+
 def backfill_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps that remain after backfilling every request until nothing more can be served."""
     t = Tables(spark, data_dir)
@@ -138,6 +143,7 @@ def write_bars(merged: DataFrame, root: str, instruments: DataFrame | None = Non
 def store_history(requests: DataFrame, bars: DataFrame, root: str, hours: SessionHours = SESSION) -> DataFrame:
     """Serve pending requests into the store at ``root`` and return the remaining gaps.
 
+    * open interest is stored if any request of the same range asks for it;
     * served bars are merged with the stored rows of the partitions they touch, cut from
       their lineage, and written with dynamic partition overwrite;
     * served requests are appended once to ``root/manifest``;
@@ -147,6 +153,8 @@ def store_history(requests: DataFrame, bars: DataFrame, root: str, hours: Sessio
     manifest = sinks.read_if_exists(spark, f"{root}/manifest")
     key = ["instrument_token", "interval", "from_date", "to_date"]
     pending = hist.pending_backfill(requests).join(requests.select("request_id", "force"), "request_id")
+    wants_oi = requests.groupBy(*key).agg(F.max("oi").alias("oi"))
+    pending = pending.drop("oi").join(wants_oi, key)
     if manifest is not None:
         seen = manifest.select(*key).distinct().withColumn("_seen", F.lit(True))
         pending = pending.join(seen, key, "left").filter(F.col("force") | F.col("_seen").isNull()).drop("_seen")

@@ -19,7 +19,7 @@ from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
 from thetadesk.sources import sinks
 from thetadesk.sources.exports import read_trade_exports
-from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid, sheet_accounts
+from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid, sheet_accounts, sheet_spread_numbers, sheet_update_stamps as _sheet_update_stamps
 from thetadesk.sources.ledger import load_tradebooks as _load_tradebooks
 from thetadesk.sources.tables import Tables, latest_quote_time, lit_ts
 
@@ -340,14 +340,20 @@ def append_booked_spreads(spark: SparkSession, data_dir: str, ledger_path: str,
     sinks.guard_not_reading(ledger_path, [data_dir])
     spreads, _ = spread_ledger(t.fills, t.instruments, t.quote_snaps, t.bars, a)
     sheet = load_spread_grid(t.ledger_rows).select(*ledger_ops.ENTRY_KEYS)
-    fresh = spreads.select(*SPREAD_LEDGER_COLUMNS).join(sheet, ledger_ops.ENTRY_KEYS, "left_anti")
+    booked = spreads.select(*SPREAD_LEDGER_COLUMNS)
+    fresh = booked.join(sheet.alias("sheet"), sinks.same_key("sheet", ledger_ops.ENTRY_KEYS, booked), "left_anti")
     return sinks.append_new_keys(fresh, ledger_path, ledger_ops.ENTRY_KEYS)
 
 
+def sheet_update_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each exported sheet was last updated and how old it was at export."""
+    return _sheet_update_stamps(Tables(spark, data_dir).ledger_rows)
+
+
 def number_spreads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Numbers for newly booked spreads after each ledger's existing ones."""
     t = Tables(spark, data_dir)
-    return ledger_ops.number_spreads(new_ledger_entries(t, resolve_as_of(t, as_of)), load_spread_grid(t.ledger_rows))
+    return ledger_ops.number_spreads(new_ledger_entries(t, resolve_as_of(t, as_of)), sheet_spread_numbers(t.ledger_rows))
 
 
 PUBLISHED_POSITION_COLUMNS = ["account_id", "label", "entry_ts", "current_price", "updated_at"]

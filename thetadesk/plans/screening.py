@@ -7,7 +7,7 @@ is the date of ``as_of``.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,6 +190,20 @@ def risk_admission(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return risk_ops.risk_admission(risk, params)
 
 
+def entry_schedule(spark: SparkSession, data_dir: str, as_of: datetime | None = None, params: RiskParams = RISK, attempts: int = 4, seed: str = "entries") -> DataFrame:
+    """Times and decisions of each account's entry attempts on the day of ``as_of`` (default:
+    09:15 on the day of the latest ledger export)."""
+    rows = Tables(spark, data_dir).ledger_rows
+    if as_of is None:
+        last = rows.agg(F.max("exported_at")).first()[0]
+        if last is None:
+            as_of = datetime(1970, 1, 1, 15)
+        else:
+            as_of = datetime.combine(last.date(), time(9, 15))
+    risk = ledger_ops.open_risk(load_spread_grid(rows), as_of, sheet_accounts(rows))
+    return risk_ops.entry_schedule(rows, risk_ops.risk_admission(risk, params), as_of, attempts, seed)
+
+
 def net_broker_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker-reported P&L per account snapshot."""
     return risk_ops.net_broker_pnl(Tables(spark, data_dir).account_snapshots)

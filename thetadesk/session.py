@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -30,10 +32,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The session's checkpoint folder; where none is set, ``fallback`` or a new one.
+
+    A new folder lies in the temporary folder of a local session, else in ``/tmp`` of the default
+    file system. On a cluster whose default is each machine's own disk, none would be shared,
+    so the setting ``spark.checkpoint.dir`` is asked for.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+    context = spark.sparkContext
+    if not fallback and context.master.split("[")[0] == "local":
+        fallback = tempfile.mkdtemp(prefix="checkpoints-")
+    elif not fallback:
+        store = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration()).getUri().toString()
+        if store.startswith("file:"):
+            raise RuntimeError("this job needs a shared checkpoint folder: set spark.checkpoint.dir")
+        fallback = f"{store.rstrip('/')}/tmp/checkpoints-{context.applicationId}"
+    context.setCheckpointDir(fallback)
+    return context.getCheckpointDir() or fallback

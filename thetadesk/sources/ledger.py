@@ -76,7 +76,7 @@ def parse_wall_ts(text: Column) -> Column:
     return F.when(t.rlike(TS_TEXT), t.try_cast("timestamp_ntz"))
 
 
-UPDATED_AT = r"Updated At:\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
+UPDATED_AT = r"(?i)updated at:\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
 
 
 def sheet_rows(ledger_rows: DataFrame, sheet: str, first_data_row: int) -> DataFrame:
@@ -123,17 +123,21 @@ def load_spread_grid(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def sheet_spread_numbers(ledger_rows: DataFrame) -> DataFrame:
+    """Every spread number that stands in a spreads sheet, also on rows with empty cells before it."""
+    rows = ledger_rows.filter((F.col("sheet") == "spreads") & (F.col("row_no") >= 3))
+    return rows.select("account_id", parse_int(F.get("cells", F.lit(5))).alias("spread_number")).filter("spread_number is not null")
+
+
 def sheet_accounts(ledger_rows: DataFrame, sheet: str = "spreads") -> DataFrame:
     """Accounts that exported the given sheet, with or without data rows."""
     return ledger_rows.filter(F.col("sheet") == sheet).select("account_id").distinct()
 
 
-def sheet_updated_at(ledger_rows: DataFrame) -> DataFrame:
-    """The ``Updated At:`` stamp of each account's sheets, from their first row."""
-    first = ledger_rows.filter(F.col("row_no") == 1)
-    stamp = F.filter(F.col("cells"), lambda x: x.rlike(UPDATED_AT))
-    return first.select(
-        "account_id",
-        "sheet",
-        F.regexp_extract(F.get(stamp, 0), UPDATED_AT, 1).try_cast("timestamp_ntz").alias("updated_at"),
-    )
+def sheet_update_stamps(ledger_rows: DataFrame) -> DataFrame:
+    """Per account and sheet: the time in the ``Updated At:`` cell (the ninth) of its first row,
+    NULL without a readable one, the latest export time, and the whole seconds between them."""
+    text = F.regexp_extract(F.get("cells", F.lit(8)), UPDATED_AT, 1).try_cast("timestamp_ntz")
+    found = ledger_rows.groupBy("account_id", "sheet").agg(F.max(F.when(F.col("row_no") == 1, text)).alias("updated_at"), F.max("exported_at").alias("exported_at"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("exported_at"))
+    return found.withColumn("age_seconds", F.floor(micros / F.lit(1_000_000)).cast("bigint"))

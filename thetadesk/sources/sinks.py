@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from thetadesk.session import checkpoint_dir
+from thetadesk.session import checkpoint_dir, ensure_checkpoint_dir
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -35,6 +37,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     w.format(fmt).save(path)
 
 
+def same_key(alias: str, keys: list[str], rows: DataFrame) -> Column:
+    """Whether ``rows`` and the frame named ``alias`` agree in all keys; NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(F.col(f"{alias}.{k}")) for k in keys])
+
+
 def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append rows whose key is not yet stored at ``path``; return the rows appended.
 
@@ -44,7 +51,7 @@ def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     spark = df.sparkSession
     batch = df.dropDuplicates(keys)
     existing = read_if_exists(spark, path)
-    new = batch if existing is None else batch.join(existing.select(*keys).distinct(), keys, "left_anti")
+    new = batch if existing is None else batch.join(existing.select(*keys).distinct().alias("have"), same_key("have", keys, batch), "left_anti")
     new = checkpointed(new)
     if not new.isEmpty():
         new.write.mode("append").parquet(path)
@@ -67,8 +74,8 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 def checkpointed(df: DataFrame, required: bool = False) -> DataFrame:
     """Cut the lineage of ``df``: write it once as a Parquet table in a fresh folder under
     the session's shared checkpoint folder (``spark.checkpoint.dir``) and return the table
-    read back. Without a checkpoint folder ``df`` is returned unchanged, or the call fails
-    if ``required``.
+    read back. Without a checkpoint folder ``df`` is returned unchanged, unless it is
+    ``required``: then the session gets a folder (see ``ensure_checkpoint_dir``).
 
     Unlike ``DataFrame.checkpoint``, which computes an unpersisted plan twice (once for
     the action, once for the checkpoint files), the plan runs once. Needed before writing
@@ -77,10 +84,8 @@ def checkpointed(df: DataFrame, required: bool = False) -> DataFrame:
     in shared storage, not on executors.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
+    folder = ensure_checkpoint_dir(spark) if required else checkpoint_dir(spark)
     if not folder:
-        if required:
-            raise RuntimeError("this job needs a shared checkpoint folder: set spark.checkpoint.dir")
         return df
     path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -5,8 +5,8 @@ events of orders that are not final yet and the last final fill. An order is fin
 the event-time watermark has passed its current event; final fills are applied in
 (order time, order id) order: a buy is held (a later buy replaces it), a sell pairs with
 the held buy, or is an orphan, and clears it. Events older than the watermark on
-arrival are late and left to the batch form (``order_fill_pairing``), which is always
-the reference result.
+arrival are late: the stream can't take back what it has emitted, so ``read_pairs`` takes the
+pairs of accounts with late events from the batch form (``order_fill_pairing``) instead.
 
 State is kept by ``applyInPandasWithState`` in the stream checkpoint, so a restart
 resumes without re-emitting pairs.
@@ -132,3 +132,17 @@ def start_fill_pairing_stream(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.outputMode("append").start()
+
+
+def read_pairs(spark: SparkSession, events: DataFrame, out_path: str, watermark_delay: str = "10 minutes") -> DataFrame:
+    """The pairs that the stream has written to ``out_path``, corrected for late events.
+
+    An event can only miss the watermark if it arrived more than ``watermark_delay`` after its
+    time. Accounts with such events get the pairs of the whole order log ``events``; only their
+    events are read for that.
+    """
+    late = events.filter(F.col("received_at") - F.col("order_timestamp") > F.expr(f"INTERVAL {watermark_delay}")).select("account_id").distinct()
+    again = order_ops.order_fill_pairing(order_ops.latest_order_state(events.join(late, "account_id", "left_semi")))
+    columns = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+    written = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
+    return written.join(late, "account_id", "left_anti").select(*columns).unionByName(again.select(*columns))
