@@ -123,7 +123,7 @@ def shingles(piece: Slice, member: np.ndarray, size: int) -> tuple[np.ndarray, n
     long = counts >= size
     full = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for j in range(size):
-        full = full * STEP + words[j : len(words) - size + 1 + j]
+        full = full * STEP + words[j : j + len(full)]
     source = np.repeat(at[:-1] - out_at[:-1], lengths) + np.arange(out_at[-1])
     out = np.zeros(out_at[-1], np.uint64)
     from_full = np.repeat(long, lengths)
