@@ -43,7 +43,8 @@ def ngrams(piece: Slice, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 
 
 def count_evidence(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """How often each word (``size`` 0) and n-gram (``size`` n) occurs in each language."""
+    """How often each word (``size`` 0) and n-gram (``size`` n) occurs in each language, in parts
+    that remain to be summed."""
 
     def run(batches):
         for batch in batches:
@@ -60,8 +61,7 @@ def count_evidence(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
                         if len(keys):
                             yield pa.RecordBatch.from_pydict({"size": pa.array(np.full(len(keys), size, np.int32)), "key": keys.view(np.int64), "lang": [name] * len(keys), "n": counts})
 
-    parts = docs.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).mapInArrow(run, "size int, key long, lang string, n long")
-    return parts.groupBy("size", "key", "lang").agg(F.sum("n").alias("n"))
+    return docs.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).mapInArrow(run, "size int, key long, lang string, n long")
 
 
 def fit(labelled: DataFrame, most_docs: int = 8000, min_count: int = 2, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -71,17 +71,20 @@ def fit(labelled: DataFrame, most_docs: int = 8000, min_count: int = 2, id_col:
     known = labelled.filter(F.col(lang_col).isNotNull())
     chosen = bounded_sample(known.select(F.col(id_col).alias("_chosen")), "_chosen", most_docs)
     sample = known.join(F.broadcast(chosen), F.col(id_col).eqNullSafe(F.col("_chosen")), "left_semi")
-    table = count_evidence(sample, text_col, lang_col).toPandas()
-    languages = tuple(sorted(table["lang"].unique()))
+    languages = tuple(sorted(r[0] for r in sample.select(F.col(lang_col).cast("string")).distinct().collect()))
+    if not languages:
+        return LanguageModel((), (), ())
+    each = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{k}") for k, name in enumerate(languages)]
+    often = count_evidence(sample, text_col, lang_col).groupBy("size", "key").agg(*each, F.sum("n").alias("total")).filter(F.col("total") >= min_count)
+    table = often.drop("total").toArrow()
+    size, key = table.column("size").to_numpy(), table.column("key").to_numpy().view(np.uint64)
+    counts = np.stack([table.column(f"n{k}").to_numpy() for k in range(len(languages))], axis=1).astype(np.float32)
     keys, logs = [], []
-    for size in range(LONGEST + 1):
-        part = table[table["size"] == size]
-        names, row = np.unique(part["key"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-        counts = np.zeros((len(names), len(languages)))
-        counts[row, np.searchsorted(languages, part["lang"].to_numpy(str))] = part["n"]
-        total, often = counts.sum(axis=0) + 1, counts.sum(axis=1) >= min_count
-        keys.append(names[often])
-        logs.append(np.log((counts[often] + 0.1) / (total + 0.1 * len(names))).astype(np.float32))
+    for n in range(LONGEST + 1):
+        rows = np.flatnonzero(size == n)
+        rows = rows[np.argsort(key[rows])]
+        keys.append(key[rows])
+        logs.append(np.log((counts[rows] + 0.1) / (counts[rows].sum(axis=0) + 0.1 * len(rows) + 1)).astype(np.float32))
     return LanguageModel(languages, tuple(keys), tuple(logs))
 
 
