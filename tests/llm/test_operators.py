@@ -67,6 +67,14 @@ def test_near_copies_match_all_pairs(make):
     assert similar_sets.find_classes(make([])).count() == 0
 
 
+def test_similar_documents_meet_though_others_share_their_passages(make):
+    passages = [prose(700 + k, 20) for k in range(24)]
+    rows = [(k, f"{passages[k % 24]} {prose(800 + k, 60)}") for k in range(240)]
+    rows += [(500, " ".join(passages)), (501, " ".join([*passages[:22], prose(799, 40)]))]
+    got = {r["doc_id"]: r["component_id"] for r in similar_sets.find_classes(make(rows)).collect()}
+    assert got == {**{k: k for k in range(240)}, 500: 500, 501: 500}
+
+
 def test_large_blocks_are_dealt_into_parts_without_losing_links(make, monkeypatch):
     monkeypatch.setattr(similar_sets, "BLOCK", 8)
     words = prose(4, 200).split()

@@ -1,7 +1,7 @@
 """Jaccard join of the documents' word sequences over prefix trees.
 
 Every document is the set of its five-word sequences, put in one global order (by hash).
-Documents that share enough of their first sequences meet in a block. A block stores its sets in
+Documents with a common band of min-hashes meet in a block. A block stores its sets in
 a prefix tree and walks it once per set: sets with a common beginning share the overlap counted
 so far, and a subtree is left as soon as what remains of its sets can't reach the threshold.
 """
@@ -21,9 +21,12 @@ from thetadesk.sources.sinks import checkpointed
 SIZE = 5
 #: Documents link if 100 times their common sequences reach this many times all their sequences.
 PERCENT = 75
-#: First sequences by which documents find each other, and the share of them that must agree.
-PREFIX = 32
-AGREE = 0.3
+#: Two sets meet if all min-hashes of one band agree. Of two sets that agree in 75 % this misses
+#: (1 - 0.75 ** WIDTH) ** BANDS, three in 100 million, whatever else the corpus holds.
+BANDS, WIDTH = 64, 5
+#: Odd factors that each put all sequences in another order.
+FACTORS = (mix(np.arange(1, BANDS * WIDTH + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
+MULTIPLIER = np.uint64(0x9FB21C651E98DF25)
 #: Sequences of one tree node.
 STEP = 32
 #: Sets that one task compares with each other.
@@ -40,7 +43,7 @@ def sorted_sets(texts: pa.Array):
 
 def set_name(values: np.ndarray) -> int:
     """A 64-bit name of a whole set."""
-    return int(np.bitwise_xor.reduce(mix(values * np.uint64(0x9FB21C651E98DF25) + np.uint64(len(values)))).view(np.int64)) if len(values) else 0
+    return int(np.bitwise_xor.reduce(mix(values * MULTIPLIER + np.uint64(len(values)))).view(np.int64)) if len(values) else 0
 
 
 class PrefixTree:
@@ -120,38 +123,33 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return out
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """The bands of a set, each as one 64-bit key."""
+    short = (values >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    for begin in range(0, len(short), 2048):
+        np.minimum(least, (short[begin : begin + 2048] * FACTORS).min(axis=1), out=least)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in least.reshape(BANDS, WIDTH).T:
+        keys = mix(keys * MULTIPLIER + column)
+    return keys.view(np.int64)
+
+
 def describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Size, name and first values of each document's set."""
+    """Size, name and band keys of each document's set; an empty set has no keys."""
 
     def compute(texts):
-        found = [(len(s), set_name(s), s[:PREFIX].view(np.int64)) for s in sorted_sets(texts)]
+        found = [(len(s), set_name(s), band_keys(s) if len(s) else []) for s in sorted_sets(texts)]
         return [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64()))]
 
-    return map_texts(docs, compute, "n_shingles long, set long, first array<long>", id_col, text_col)
+    return map_texts(docs, compute, "n_shingles long, set long, bands array<long>", id_col, text_col)
 
 
 def meeting_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that agree in enough of their first values, at least so many that
-    every two sets that could link are connected. In the sets that hold a value, each meets
-    the smallest name and its two predecessors by name, not all others."""
-    rows = sets.select(F.explode("first").alias("value"), "set", F.least("n_shingles", F.lit(PREFIX)).alias("n"))
-
-    def run(batches):
-        value, least, recent = None, None, []
-        for batch in batches:
-            pairs = []
-            for v, name, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if v != value:
-                    value, least, recent = v, name, [name]
-                elif name != recent[-1]:
-                    pairs += [(name, other, n) for other in {least, *recent}]
-                    recent = [recent[-1], name]
-            if pairs:
-                a, b, n = zip(*pairs)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n, pa.int64())], names=["a", "b", "n"])
-
-    near = rows.repartition("value").sortWithinPartitions("value", "set").mapInArrow(run, "a long, b long, n long")
-    return near.groupBy("a", "b").agg(F.count("*").alias("agree"), F.min("n").alias("n")).filter(F.col("agree") >= AGREE * F.col("n")).select("a", "b")
+    """Pairs ``a``, ``b`` that connect all sets with a common band: each meets the smallest one."""
+    rows = sets.select(F.explode("bands").alias("band"), "set")
+    least = rows.groupBy("band").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
+    return rows.join(least.select("band", "least"), "band").filter("set != least").select(F.col("set").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def join_block(table: pa.Table) -> pa.Table:
@@ -173,7 +171,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spark.checkpoint.dir``.
     """
     seen = checkpointed(describe(docs, id_col, text_col), required=True)
-    sets = checkpointed(seen.filter("n_shingles > 0").groupBy("set").agg(F.min(id_col).alias("least"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("first").alias("first")), required=True)
+    sets = checkpointed(seen.filter("n_shingles > 0").groupBy("set").agg(F.min(id_col).alias("least"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")), required=True)
     blocks = checkpointed(connected_components(meeting_pairs(sets)), required=True)
     links = connected_components(link_sets(docs, sets, blocks, id_col, text_col))
     classes = sets.join(links, F.col("set") == F.col("node"), "left").select("set", "least", F.coalesce("component", "set").alias("component"))
