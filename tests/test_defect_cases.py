@@ -10,7 +10,8 @@ from thetadesk.operators import fills as fill_ops
 from thetadesk.operators import history as hist
 from thetadesk.operators import orders as order_ops
 from thetadesk.operators.ledger import append_new_entries, intrinsic_value
-from thetadesk.operators.screening import pick_spread_pairs
+from thetadesk.operators.screening import pick_spread_pairs, price_working_orders
+from thetadesk.sources.accounts import load_order_pairs, malformed_pair_lines
 
 INSTRUMENT_SCHEMA = (
     "instrument_token long, exchange_token long, tradingsymbol string, name string, last_price double, expiry date, "
@@ -101,3 +102,21 @@ def test_basket_legs_with_bad_keys_zero_lots_or_unlisted_strikes_are_rejected(sp
     assert orders == [(1, 1, "BUY", 100), (2, 3, "SELL", 150), (3, 2, "SELL", 50)]
     rejects = sorted((r["key"], r["reason"]) for r in order_ops.basket_rejects(all_legs).collect())
     assert rejects == [("21500", "bad_key"), ("21500ce", "bad_key"), ("21600CE", "zero_lots"), ("21700CE", "no_contract")]
+
+
+def test_open_orders_take_limits_from_the_current_book(spark):
+    orders = spark.createDataFrame(
+        [(1, "a", "BUY", "X"), (1, "b", "SELL", "X"), (2, "c", "BUY", "GONE"), (2, "d", None, "X")],
+        "account_id long, order_id string, side string, tradingsymbol string",
+    )
+    chain = spark.createDataFrame([(7, "X", 100.0, 102.5), (8, "X", 1.0, 2.0)], "instrument_token long, tradingsymbol string, bid double, ask double")
+    got = {r["order_id"]: r["limit_price"] for r in price_working_orders(orders, chain).collect()}
+    assert got == {"a": 100.7, "b": 102.5, "c": None, "d": None}
+
+
+def test_log_lines_that_are_not_two_ids_are_set_aside(spark):
+    lines = ["11,12", " 11 , 12 ", "11", "11,12,13", ",12", "", None]
+    log = spark.createDataFrame([(k, 1, None, line) for k, line in enumerate(lines)], "line_id long, account_id long, logged_at timestamp_ntz, line string")
+    got = {r["line_id"]: r["reason"] for r in malformed_pair_lines(log).collect()}
+    assert got == {2: "not_two_ids", 3: "not_two_ids", 4: "empty_id", 5: "empty", 6: "empty"}
+    assert [(r["buy_order_id"], r["sell_order_id"]) for r in load_order_pairs(log).collect()] == [("11", "12")] * 2

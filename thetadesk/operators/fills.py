@@ -8,7 +8,7 @@ with the price comparison as a residual, so no group is expanded into all its pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thetadesk.functions.costs import cost_items
@@ -253,10 +253,15 @@ def book_spreads(spreads: DataFrame) -> DataFrame:
 COST_COLUMNS = ["brokerage", "stt", "exchange", "gst", "sebi", "stamp", "total"]
 
 
-def trade_costs(matches: DataFrame, rates: CostRates = COSTS) -> DataFrame:
-    """Itemised round-trip charges per match: buy = long price, sell = short price,
+def match_costs(rates: CostRates = COSTS) -> dict[str, Column]:
+    """Round-trip charges of a match by item: buy = long price, sell = short price,
     q = |short qty|."""
-    items = cost_items(F.col("long_price_d"), F.col("short_price_d"), F.col("short_qty"), rates)
+    return cost_items(F.col("long_price_d"), F.col("short_price_d"), F.col("short_qty"), rates)
+
+
+def trade_costs(matches: DataFrame, rates: CostRates = COSTS) -> DataFrame:
+    """Itemised round-trip charges per match."""
+    items = match_costs(rates)
     return matches.select(
         "account_id", "trade_date", "long_symbol", "short_symbol", *[items[k].alias(k) for k in COST_COLUMNS]
     )

@@ -88,7 +88,7 @@ def backfill_rounds(requests: DataFrame, bars: DataFrame, hours: SessionHours =
     turns the current gaps into date-range requests, serves them from ``bars`` and adds the
     bars not stored yet (so the store never holds a timestamp twice and needs no re-merge).
     Returns the gaps no stored bar can close and the number of rounds that added bars. Each
-    round's additions and store are checkpointed when the session has a checkpoint folder.
+    round's additions are checkpointed when the session has a checkpoint folder.
     """
     valid = hist.valid_requests(requests)
     key = ["instrument_token", "interval", "bar_ts"]
@@ -104,7 +104,7 @@ def backfill_rounds(requests: DataFrame, bars: DataFrame, hours: SessionHours =
         if new.isEmpty():
             break
         rounds += 1
-        store = new if store is None else sinks.checkpointed(store.unionByName(new))
+        store = new if store is None else store.unionByName(new)
     if store is None:
         store = bars.select(*hist.MERGED_COLUMNS, "fetch_id").limit(0)
     return hist.coverage_gaps(valid, store, hours), rounds

@@ -185,13 +185,8 @@ def spread_pnl_after_costs(spark: SparkSession, data_dir: str, as_of: datetime |
     """Booked spread P&L net of the round-trip charges of the match that booked it."""
     t = Tables(spark, data_dir)
     spreads, _ = spread_ledger(t.fills, t.instruments, t.quote_snaps, t.bars, resolve_as_of(t, as_of))
-    costs = fill_ops.trade_costs(spreads).select(
-        "account_id", "trade_date", "long_symbol", "short_symbol", F.col("total").alias("costs")
-    )
-    j = spreads.join(costs, ["account_id", "trade_date", "long_symbol", "short_symbol"], "left")
-    return j.select(
-        "account_id", "spread_number", "pnl", "costs", F.when(F.col("pnl").isNotNull(), F.col("pnl") - F.col("costs")).alias("net_pnl")
-    )
+    costs = fill_ops.match_costs()["total"]
+    return spreads.select("account_id", "spread_number", "pnl", costs.alias("costs"), (F.col("pnl") - costs).alias("net_pnl"))
 
 
 LEG_SNAPSHOT_COLUMNS = [

@@ -54,9 +54,9 @@ def parse_pair_lines(order_pairs: DataFrame) -> DataFrame:
     """All log lines with buy_order_id, sell_order_id and ``ok``.
 
     A line is well formed when, trimmed, it splits at exactly one comma into two non-empty
-    ids (each trimmed). Malformed lines carry a reason.
+    ids (each trimmed). Malformed lines carry a reason; a null line counts as empty.
     """
-    text = strip_ws(F.col("line"))
+    text = F.coalesce(strip_ws(F.col("line")), F.lit(""))
     parts = F.split(text, ",")
     buy = strip_ws(F.get(parts, 0))
     sell = strip_ws(F.get(parts, 1))
