@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from thetadesk.llm import bpe, chat, contamination, exact_copies, language, licenses, repeated_spans, similar_sets, toxicity, urls
+from thetadesk.llm import bpe, chat, contamination, exact_copies, language, licenses, marking, repeated_spans, similar_sets, toxicity, urls
 
 WORDS = "ba do ki lu mera nosi pato rivu sela tumo vaku zeni".split()
 
@@ -39,6 +39,17 @@ def test_exact_copies_match_a_dictionary(make):
     assert exact_copies.group_copies(make([])).count() == 0
 
 
+def test_rows_part_by_marked_ids(make, monkeypatch):
+    monkeypatch.setattr(marking, "WORDS", 8)
+    rows = make([*((i, "t") for i in range(2000)), (7, "again"), (None, None)])
+    ids = make([*((i, "") for i in range(0, 300, 7)), (None, "")]).select("doc_id")
+    likely, others = ([r["doc_id"] for r in part.collect()] for part in marking.part_by_ids(rows, ids, "doc_id"))
+    wanted = {None, *range(0, 300, 7)}
+    assert wanted <= set(likely) and not wanted & set(others) and len(likely) + len(others) == 2002 and others
+    left = marking.without_ids(rows, ids, "doc_id")
+    assert left.columns == rows.columns and sorted(r["doc_id"] for r in left.collect()) == [i for i in range(2000) if i not in wanted]
+
+
 def sequences(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()

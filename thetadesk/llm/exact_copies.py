@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thetadesk.llm.batches import map_texts
+from thetadesk.llm.marking import part_by_ids, without_ids
 from thetadesk.sources.sinks import checkpointed
 
 #: Characters that don't count when texts are compared.
@@ -74,9 +75,11 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     seen = checkpointed(digests(docs, id_col, text_col, with_text=False), required=True)
     shared = checkpointed(seen.groupBy("size", "head").count().filter("count > 1").select("size", "head"), required=True)
     columns = [id_col, "n_points", "size", "text_sha256"]
-    alone = seen.join(shared, ["size", "head"], "left_anti").select(F.col(id_col), F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
-    short = seen.filter(F.col("size") <= HEAD).join(shared, ["size", "head"], "left_semi").select(*columns, "head", F.lit(-1).cast("long").alias("name"))
-    long = digests(docs, id_col, text_col, with_text=True).filter(F.col("size") > HEAD).join(shared, ["size", "head"], "left_semi")
+    ids = checkpointed(seen.join(shared, ["size", "head"], "left_semi").select(id_col), required=True)
+    likely, others = part_by_ids(seen, ids, id_col)
+    alone = others.select(F.col(id_col), F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
+    short = likely.filter(F.col("size") <= HEAD).select(*columns, "head", F.lit(-1).cast("long").alias("name"))
+    long = digests(part_by_ids(docs, ids, id_col)[0], id_col, text_col, with_text=True).filter(F.col("size") > HEAD)
     long = checkpointed(long.withColumn("row", F.monotonically_increasing_id()), required=True)
     named = long.select(*columns, "row").join(name_texts(long), "row").select(*columns, F.lit(b"").alias("head"), "name")
     members = checkpointed(short.unionByName(named), required=True)
@@ -89,7 +92,7 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, without copies of others."""
     groups = checkpointed(group_copies(docs, id_col, text_col), required=True)
-    gone = groups.filter(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    left = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    gone = groups.filter(~F.col("kept")).select(id_col)
+    left = without_ids(docs, gone, id_col)
     repeated = groups.filter("kept and group_size > 1").groupBy(id_col).count().filter("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates([id_col])
