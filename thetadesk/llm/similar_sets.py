@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from thetadesk.llm.batches import map_texts
 from thetadesk.llm.components import connected_components
+from thetadesk.llm.marking import part_by_ids, without_ids
 from thetadesk.llm.textbytes import NOT_SPACE, mix, shingles, slices
 from thetadesk.sources.sinks import checkpointed
 
@@ -188,7 +189,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, id_col: str,
     sizes = blocks.groupBy("component").count().select("component", F.ceil(F.col("count") / (BLOCK / 2)).cast("int").alias("parts"))
     chosen = blocks.join(checkpointed(sizes, required=True), "component").join(sets, F.col("node") == F.col("set"))
     chosen = checkpointed(chosen.select(F.col("least").alias("_least"), F.col("set").alias("_set"), "component", "parts"), required=True)
-    texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).join(chosen, F.col(id_col).eqNullSafe(F.col("_least")))
+    texts, _ = part_by_ids(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")), chosen.select("_least"), id_col)
+    texts = texts.join(chosen, F.col(id_col).eqNullSafe(F.col("_least")))
 
     def run(batches):
         for batch in batches:
@@ -207,5 +209,5 @@ def link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, id_col: str,
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, of which no class keeps more than its smallest id."""
     classes = find_classes(docs, id_col, text_col)
-    gone = checkpointed(classes.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct(), required=True)
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = checkpointed(classes.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), required=True)
+    return without_ids(docs, gone, id_col)
