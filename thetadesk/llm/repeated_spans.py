@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thetadesk.llm.marking import part_by_ids
 from thetadesk.llm.textbytes import Slice, slices, spans
 from thetadesk.sources.sinks import checkpointed
 
@@ -107,7 +108,9 @@ def contexts(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 parts = [text[a : b + LENGTH] for a, b in zip(first.to_pylist(), last.to_pylist())]
                 yield pa.RecordBatch.from_arrays([bucket, pa.repeat(batch.column(0)[row], len(parts)), first, pa.array(parts, pa.binary())], names=["bucket", "doc", "first", "bytes"])
 
-    joined = docs.join(checkpointed(places, required=True), F.col("id") == F.col("doc")).select("id", "text", "places")
+    places = checkpointed(places, required=True)
+    likely, _ = part_by_ids(docs, places.select("doc"), "id")
+    joined = likely.join(places, F.col("id") == F.col("doc")).select("id", "text", "places")
     return joined.mapInArrow(run, "bucket long, doc long, first int, bytes binary")
 
 
@@ -183,4 +186,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary())], names=[id_col, "n_bytes", "removed", "kept"])
 
-    return texts.join(gone, F.col("id") == F.col("doc"), "left").select("id", "text", "gone").mapInArrow(run, f"`{id_col}` long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
+    likely, others = part_by_ids(texts, gone.select("doc"), "id")
+    judged = likely.join(gone, F.col("id") == F.col("doc"), "left").select("id", "text", "gone")
+    judged = judged.unionByName(others.withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType)))
+    return judged.mapInArrow(run, f"`{id_col}` long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
