@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,6 +79,14 @@ def test_near_copies_match_all_pairs(make):
     assert similar_sets.find_classes(make([])).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [36, 68])
+def test_texts_link_with_those_that_they_begin(n_words):
+    for k in range(400):
+        text = prose(k, n_words)
+        sets = list(similar_sets.sorted_sets(pa.array([text, text + " more"])))
+        assert len(similar_sets.spanning_links(sets)) == 1
+
+
 def test_similar_documents_meet_though_others_share_their_passages(make):
     passages = [prose(700 + k, 20) for k in range(24)]
     rows = [(k, f"{passages[k % 24]} {prose(800 + k, 60)}") for k in range(240)]

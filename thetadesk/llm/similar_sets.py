@@ -69,7 +69,8 @@ class PrefixTree:
         for depth in range(0, self.lengths.max(), STEP):
             inside = inside[self.lengths[inside] > depth]
             new = np.ones(len(inside), bool)
-            new[1:] = (np.diff(inside) > 1) | (common[inside[1:]] < depth + STEP)
+            ended = self.lengths[inside[:-1]] <= depth + STEP
+            new[1:] = (np.diff(inside) > 1) | (common[inside[1:]] < depth + STEP) | ended
             first = inside[new]
             last = inside[np.append(np.flatnonzero(new)[1:], len(inside)) - 1] + 1
             shortest, longest = (f.reduceat(self.lengths[inside], np.flatnonzero(new)) for f in (np.minimum, np.maximum))
