@@ -40,6 +40,16 @@ def test_exact_copies_match_a_dictionary(make):
     assert exact_copies.group_copies(make([])).count() == 0
 
 
+def test_different_texts_stay_though_they_share_an_id_or_have_none(make):
+    one, two, three = (prose(k, 60) for k in (21, 22, 23))
+    rows = [(None, one), (None, one), (None, two), (1, three), (2, three), (2, "other"), (2, None)]
+    left = exact_copies.drop_copies(make(rows))
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect()) == sorted([(0, one), (0, two), (1, three), (2, "other"), (2, "")])
+    rows = [(None, one), (None, one + " more"), (None, two), (1, three), (2, three + " more"), (2, "other")]
+    left = [(r["doc_id"] or 0, r["text"].removesuffix(" more")) for r in similar_sets.keep_one_each(make(rows)).collect()]
+    assert sorted(left) == sorted([(0, one), (0, two), (1, three), (2, "other")])
+
+
 def test_rows_part_by_marked_ids(make, monkeypatch):
     monkeypatch.setattr(marking, "WORDS", 8)
     rows = make([*((i, "t") for i in range(2000)), (7, "again"), (None, None)])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thetadesk.llm.batches import map_texts
-from thetadesk.llm.marking import part_by_ids, without_ids
+from thetadesk.llm.marking import name_rows, part_by_ids, without_ids
 from thetadesk.sources.sinks import checkpointed
 
 #: Characters that don't count when texts are compared.
@@ -90,9 +90,13 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, without copies of others."""
-    groups = checkpointed(group_copies(docs, id_col, text_col), required=True)
-    gone = groups.filter(~F.col("kept")).select(id_col)
-    left = without_ids(docs, gone, id_col)
-    repeated = groups.filter("kept and group_size > 1").groupBy(id_col).count().filter("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates([id_col])
+    """The documents, with all their columns, without copies of others. Different texts stay, also
+    if they share an id or have none."""
+    named = name_rows(docs, id_col, text_col)
+    groups = checkpointed(group_copies(named, "_row", text_col), required=True)
+    left = without_ids(named, groups.filter(~F.col("kept")).select("_row"), "_row")
+    repeated = checkpointed(groups.filter("kept and group_size > 1").groupBy("_row").count().filter("count > 1").select("_row"), required=True)
+    if not repeated.isEmpty():
+        likely, others = part_by_ids(left, repeated, "_row")
+        left = others.unionByName(likely.dropDuplicates(["_row"]))
+    return left.drop("_row")

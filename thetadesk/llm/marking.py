@@ -11,6 +11,13 @@ from thetadesk.sources.sinks import checkpointed
 WORDS = 1 << 20
 
 
+def name_rows(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``rows`` with a name ``_row`` made of id and text, for tables in which different texts share
+    an id or have none. It is never null and sorts as the id does; a null text counts as empty."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return rows.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.sha2(text, 256).alias("digest")))
+
+
 def part_by_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
     """Two parts of ``rows``: those whose ``id_col`` may be in ``ids``, and those where it isn't.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thetadesk.llm.batches import map_texts
 from thetadesk.llm.components import connected_components
-from thetadesk.llm.marking import part_by_ids, without_ids
+from thetadesk.llm.marking import name_rows, part_by_ids, without_ids
 from thetadesk.llm.textbytes import NOT_SPACE, mix, shingles, slices
 from thetadesk.sources.sinks import checkpointed
 
@@ -208,7 +208,9 @@ def link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, id_col: str,
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, of which no class keeps more than its smallest id."""
-    classes = find_classes(docs, id_col, text_col)
-    gone = checkpointed(classes.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), required=True)
-    return without_ids(docs, gone, id_col)
+    """The documents, with all their columns, of which each class keeps only the one with the smallest
+    id, a null id before others. Texts of other classes stay, also if they share an id or have none."""
+    named = name_rows(docs, id_col, text_col)
+    classes = find_classes(named, "_row", text_col)
+    gone = checkpointed(classes.filter("_row != component_id").select("_row").distinct(), required=True)
+    return without_ids(named, gone, "_row").drop("_row")
