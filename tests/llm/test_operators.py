@@ -127,6 +127,14 @@ def test_repeated_spans_match_a_scan_in_order(make):
     assert [(i, bytes(k)) for i, k in rows_of(repeated_spans.remove_repeats(make(list(enumerate(texts)))), "doc_id", "kept")] == want
 
 
+def test_repeated_spans_keep_rows_that_share_an_id_or_have_none(make):
+    one, two = prose(31, 40), prose(32, 40)
+    rows = [(None, two), (None, one), (3, "b" + two), (3, "a" + prose(33, 40)), (3, None), (4, one), (4, one)]
+    want = [(0, one), (0, two), (3, ""), (3, "b"), (3, "a" + prose(33, 40)), (4, ""), (4, "")]
+    got = repeated_spans.remove_repeats(make(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["kept"].decode()) for r in got) == sorted(want)
+
+
 def test_benchmark_items_match_exact_containment(spark, make):
     items = [(k, prose(100 + k, n)) for k, n in enumerate([3, 8, 20, 45])] + [(9, None), (10, ""), (1, prose(101, 8))]
     half = " ".join(items[3][1].split()[:22])

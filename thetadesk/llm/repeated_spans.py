@@ -155,18 +155,29 @@ def slices_of_bytes(column: pa.Array):
     return slices(column.cast(pa.large_binary()).view(pa.large_string()))
 
 
+def number_rows(texts: DataFrame) -> DataFrame:
+    """``texts`` (``own``, ``text``) with a number ``id`` for each row, in the order of both columns.
+
+    Rows are dealt by the beginnings of their texts, so that no whole text is sampled for the
+    bounds. The numbers are stored before they are used, so that a recomputed task can't change them.
+    """
+    ordered = texts.repartitionByRange("own", F.substring("text", 1, 256)).sortWithinPartitions("own", "text")
+    return checkpointed(ordered.withColumn("id", F.monotonically_increasing_id()), required=True)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Of each document ``n_bytes``, the ``removed`` spans of its UTF-8 bytes and the ``kept`` rest.
 
     A byte goes if a string of 100 bytes covers it that also starts earlier: in a document with a
     smaller id, or further ahead in the same one. Strings are judged on the texts as given. Null
-    counts as empty; shorter texts lose nothing. Ids are whole numbers; of rows that repeat an id
-    the one with the largest text counts. Needs ``spark.checkpoint.dir``.
+    counts as empty; shorter texts lose nothing. Ids are whole numbers. Every row is a document:
+    those without an id come first, those that share one follow each other in the order of their
+    texts. Needs ``spark.checkpoint.dir``.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    if not texts.groupBy("id").count().filter("count > 1").isEmpty():
-        texts = texts.groupBy("id").agg(F.max("text").alias("text"))
-    shared = checkpointed(shared_suffixes(cover_suffixes(texts)), required=True)
+    texts = docs.select(F.col(id_col).cast("long").alias("own"), F.col(text_col).cast("string").alias("text"))
+    unique = texts.groupBy("own").count().filter("count > 1 or own is null").isEmpty()
+    texts = (texts.withColumn("id", F.col("own")) if unique else number_rows(texts)).select("id", "text", "own")
+    shared = checkpointed(shared_suffixes(cover_suffixes(texts.select("id", "text"))), required=True)
     gone = checkpointed(repeats(contexts(texts, shared)), required=True)
     gone = checkpointed(gone.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone")), required=True)
 
@@ -187,6 +198,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary())], names=[id_col, "n_bytes", "removed", "kept"])
 
     likely, others = part_by_ids(texts, gone.select("doc"), "id")
-    judged = likely.join(gone, F.col("id") == F.col("doc"), "left").select("id", "text", "gone")
-    judged = judged.unionByName(others.withColumn("gone", F.lit(None).cast(gone.schema["gone"].dataType)))
+    judged = likely.join(gone, F.col("id") == F.col("doc"), "left").select("own", "text", "gone")
+    judged = judged.unionByName(others.select("own", "text", F.lit(None).cast(gone.schema["gone"].dataType).alias("gone")))
     return judged.mapInArrow(run, f"`{id_col}` long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
