@@ -215,6 +215,10 @@ def test_language_of_unseen_texts(spark):
     got = {r["doc_id"]: r["lang_pred"] for r in language.predict(spark.createDataFrame([*new, (98, None, ""), (99, "12 ?²", "")], docs.schema), model).collect()}
     assert all(got[k] == lang for k, _, lang in new) and got[98] == got[99] == "und"
     assert language.keep_identified(docs, model).columns == docs.columns
+    uneven = docs.filter("lang != 'cc' or doc_id < 30")
+    few = language.fit(uneven, most_docs=1)
+    got = {r["doc_id"]: r["lang_pred"] for r in language.predict(spark.createDataFrame(new, docs.schema), few).collect()}
+    assert all(got[k] == lang for k, _, lang in new)
     nothing = language.fit(docs.limit(0))
     assert {r["lang_pred"] for r in language.predict(docs, nothing).collect()} == {"und"}
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thetadesk.llm.batches import bounded_sample, map_texts
@@ -64,16 +64,24 @@ def count_evidence(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     return docs.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).mapInArrow(run, "size int, key long, lang string, n long")
 
 
-def fit(labelled: DataFrame, most_docs: int = 8000, min_count: int = 2, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from at most ``most_docs`` documents that have a language. Words and n-grams that
-    occur fewer than ``min_count`` times in them stay unknown. Without labelled documents the
-    model knows no language."""
+def fit(labelled: DataFrame, most_docs: int = 8000, min_count: int = 2, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least_each: int = 500) -> LanguageModel:
+    """Learn from ``most_docs`` of the documents that have a language, and from ``least_each`` of
+    each language that is too rare to have as many among them; from all if there are fewer. Words
+    and n-grams that occur fewer than ``min_count`` times in them stay unknown. Without labelled
+    documents the model knows no language."""
     known = labelled.filter(F.col(lang_col).isNotNull())
-    chosen = bounded_sample(known.select(F.col(id_col).alias("_chosen")), "_chosen", most_docs)
-    sample = known.join(F.broadcast(chosen), F.col(id_col).eqNullSafe(F.col("_chosen")), "left_semi")
-    languages = tuple(sorted(r[0] for r in sample.select(F.col(lang_col).cast("string")).distinct().collect()))
+    ids = known.select(F.col(id_col).alias("_chosen"), F.col(lang_col).cast("string").alias("_lang"))
+    sizes = {r["_lang"]: r["count"] for r in ids.groupBy("_lang").count().collect()}
+    languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), (), ())
+    chosen = bounded_sample(ids.select("_chosen"), "_chosen", most_docs)
+    rare = [name for name, n in sizes.items() if n * most_docs < least_each * sum(sizes.values())]
+    if rare:
+        place = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_chosen"), "_chosen"))
+        more = ids.filter(F.col("_lang").isin(rare)).withColumn("_place", place).filter(F.col("_place") <= least_each)
+        chosen = chosen.unionByName(more.select("_chosen"))
+    sample = known.join(F.broadcast(chosen), F.col(id_col).eqNullSafe(F.col("_chosen")), "left_semi")
     each = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{k}") for k, name in enumerate(languages)]
     often = count_evidence(sample, text_col, lang_col).groupBy("size", "key").agg(*each, F.sum("n").alias("total")).filter(F.col("total") >= min_count)
     table = often.drop("total").toArrow()
