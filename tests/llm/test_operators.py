@@ -186,6 +186,8 @@ def test_url_rules_match_a_scan_of_all_rules(spark):
         want.append((k, host, path, best[1] or "", best[2]))
     got = urls.judge(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(rules, "key string, verdict string")).fillna("", ["rule"])
     assert rows_of(got, "page_id", "host", "path", "rule", "verdict") == sorted(want)
+    joined = urls.judge(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(rules, "key string, verdict string"), most_keys=1).fillna("", ["rule"])
+    assert rows_of(joined, "page_id", "host", "path", "rule", "verdict") == sorted(want)
 
 
 def test_chat_examples_round_trip(spark):

@@ -59,18 +59,18 @@ def build_filter(keys: DataFrame, size: int, hashes: int) -> BloomFilter:
     return BloomFilter(bits, hashes)
 
 
-def build_cascade(keys: DataFrame, universe: DataFrame, most_keys: int = 10_000_000, bits_per_key: int = 10, hashes: int = 5) -> list[BloomFilter]:
+def build_cascade(keys: DataFrame, universe: DataFrame, most_keys: int = 10_000_000, bits_per_key: int = 10, hashes: int = 5) -> list[BloomFilter] | None:
     """Filters that together tell exactly which keys of ``universe`` are in ``keys``.
 
-    Both have one column ``key``. Filters reach every executor, so more than ``most_keys``
-    listed keys are refused: split the list by host and build a cascade for each part.
+    Both have one column ``key``. Filters reach every executor, so there is no cascade (None) if
+    one of them had to hold more than ``most_keys``.
     """
     inside = keys.filter("key is not null").distinct()
     outside = universe.filter("key is not null").distinct().join(inside, "key", "left_anti")
     cascade: list[BloomFilter] = []
     while (n := inside.count()) > 0:
         if n > most_keys:
-            raise ValueError(f"{n} keys for a filter; at most {most_keys} fit")
+            return None
         bloom = build_filter(inside, max(64, n * bits_per_key) + len(cascade), hashes)
         cascade.append(bloom)
         inside, outside = passing(outside, bloom), inside
@@ -101,14 +101,24 @@ def candidate_keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.array_sort(keys, lambda a, b: F.when(F.length(a) == F.length(b), F.when(a < b, -1).when(a > b, 1).otherwise(0)).otherwise(F.length(b) - F.length(a)))
 
 
-def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def join_rules(asked: DataFrame, known: DataFrame, default: str, id_col: str) -> DataFrame:
+    """The verdicts of ``judge`` by joins, for lists and corpora of any size. Each address is
+    looked up once, however many pages have it."""
+    keys = asked.dropDuplicates(["host", "path"]).select("host", "path", F.posexplode("keys").alias("place", "key"))
+    found = keys.join(known, "key").groupBy("host", "path").agg(F.min_by(F.struct("key", "block"), "place").alias("found"))
+    verdict = F.when(F.col("found.block"), "block").when(~F.col("found.block"), "allow").otherwise(default)
+    return asked.join(found, ["host", "path"], "left").select(id_col, "host", "path", F.col("found.key").alias("rule"), verdict.alias("verdict"))
+
+
+def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url", most_keys: int = 10_000_000) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each page.
 
     ``rules`` has the columns ``key`` (domain and start of the path, like ``org/news``) and
     ``verdict``. A rule fits its domain and all below it; of fitting rules the longest wins, of
     equally long ones the first by name, and of two verdicts on one key ``block``. Pages that no
     rule fits are not listed and get ``default``. Null and relative URLs have no host, so no
-    rule fits them. Repeated rows are each judged.
+    rule fits them. Repeated rows are each judged. If a filter had to hold more than ``most_keys``
+    keys, pages and rules are joined instead.
     """
     known = rules.filter("key is not null").groupBy("key").agg(F.max(F.col("verdict") == "block").alias("block"))
     lengths = [r["n"] for r in known.select(F.length(F.regexp_extract("key", r"(?s)^[^/]*(.*)", 1)).alias("n")).distinct().collect()]
@@ -116,7 +126,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: st
     asked = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     asked = asked.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths) if lengths else F.array().cast("array<string>"))
     universe = asked.select(F.explode("keys").alias("key"))
-    allow, block = (build_cascade(known.filter(F.col("block") == flag).select("key"), universe) for flag in (False, True))
+    allow, block = (build_cascade(known.filter(F.col("block") == flag).select("key"), universe, most_keys) for flag in (False, True))
+    if allow is None or block is None:
+        return join_rules(asked, known, default, id_col)
 
     def run(batches):
         for batch in batches:
