@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thetadesk.llm import bpe, contamination, exact_copies, language, licenses, repeated_spans, similar_sets, toxicity, urls
+from thetadesk.llm import bpe, contamination, exact_copies, filter_audit, importance, language, licenses, repeated_spans, similar_sets, token_counts, toxicity, urls
 from thetadesk.llm.batches import fold
 from thetadesk.sources.tables import read_table
 
@@ -96,3 +96,21 @@ def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of the filters."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_texts(read_table(spark, data_dir, "documents"), labels)
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
+    drawn = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def count_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 1,024 tokens."""
+    vocabulary = bpe.load_vocabulary(spark, vocabulary_path or tokenizer_file())
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
