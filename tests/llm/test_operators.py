@@ -105,8 +105,16 @@ def test_similar_documents_meet_though_others_share_their_passages(make):
     assert got == {**{k: k for k in range(240)}, 500: 500, 501: 500}
 
 
-def test_large_blocks_are_dealt_into_parts_without_losing_links(make, monkeypatch):
-    monkeypatch.setattr(similar_sets, "BLOCK", 8)
+def test_texts_that_share_half_of_their_words_stay_out_of_one_block(make):
+    passage = prose(600, 100)
+    rows = [(k, f"{passage} {prose(900 + k, 100)}") for k in range(400)] + [(500, f"{passage} {prose(900, 100)} more")]
+    meeting = similar_sets.meeting_pairs(similar_sets.describe(make(rows), "doc_id", "text"))
+    assert meeting.count() == 1
+
+
+@pytest.mark.parametrize("limit, most", [("BLOCK", 8), ("SEQUENCES", 1000), ("SKETCHES", 32)])
+def test_large_blocks_are_dealt_into_parts_without_losing_links(make, monkeypatch, limit, most):
+    monkeypatch.setattr(similar_sets, limit, most)
     words = prose(4, 200).split()
     rows = [(k, " ".join([*words[:k], "new" + str(k), *words[k + 1 :]])) for k in range(40)]
     assert {r["component_id"] for r in similar_sets.find_classes(make(rows)).collect()} == {0}

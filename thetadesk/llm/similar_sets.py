@@ -1,9 +1,10 @@
 """Jaccard join of the documents' word sequences over prefix trees.
 
 Every document is the set of its five-word sequences, put in one global order (by hash).
-Documents with a common band of min-hashes meet in a block. A block stores its sets in
-a prefix tree and walks it once per set: sets with a common beginning share the overlap counted
-so far, and a subtree is left as soon as what remains of its sets can't reach the threshold.
+Documents with a common band of min-hashes meet in a block if their sketches look alike as well, so
+common passages alone bring no documents together. A block stores its sets in a prefix tree and
+walks it once per set: sets with a common beginning share the overlap counted so far, and a
+subtree is left as soon as what remains of its sets can't reach the threshold.
 """
 
 from __future__ import annotations
@@ -30,8 +31,13 @@ FACTORS = (mix(np.arange(1, BANDS * WIDTH + 1, dtype=np.uint64)) | np.uint64(1))
 MULTIPLIER = np.uint64(0x9FB21C651E98DF25)
 #: Sequences of one tree node.
 STEP = 32
-#: Sets that one task compares with each other.
-BLOCK = 8192
+#: Sets that meet agree in so many of the min-hashes. Of two sets that agree in 75 % this misses
+#: fewer than one in 100 million; two that agree in half of their sequences seldom reach it.
+ALIKE = BANDS * WIDTH * 6 // 10
+#: Sets that one task compares with each other, and the sequences that they may have in all.
+BLOCK, SEQUENCES = 8192, 4_000_000
+#: Sketches that one task holds.
+SKETCHES = 16_384
 
 
 def sorted_sets(texts: pa.Array):
@@ -52,17 +58,21 @@ class PrefixTree:
     ``STEP * (d + 1)`` values, kept once. A set's last node is its own."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes())
-        self.sets = [sets[k] for k in self.order]
-        self.lengths = np.array([len(s) for s in self.sets])
-        names, flat = np.unique(np.concatenate(self.sets), return_inverse=True)
+        names, places = np.unique(np.concatenate(sets), return_inverse=True)
         self.names = len(names)
+        ends = np.cumsum([len(s) for s in sets])
+        # Places in the order of all values take half the room of the values.
+        sets = np.split(places.astype(np.uint32), ends[:-1])
+        del names, places
+        self.order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u4").tobytes())
+        sets = [sets[k] for k in self.order]
+        self.lengths = np.array([len(s) for s in sets])
         self.at = np.concatenate(([0], np.cumsum(self.lengths)))
-        self.flat = flat
+        self.flat = np.concatenate(sets)
         common = np.zeros(len(sets), np.int64)
         for k in range(1, len(sets)):
             n = min(self.lengths[k - 1], self.lengths[k])
-            differs = np.flatnonzero(self.sets[k - 1][:n] != self.sets[k][:n])
+            differs = np.flatnonzero(sets[k - 1][:n] != sets[k][:n])
             common[k] = differs[0] if len(differs) else n
         self.levels = []
         inside = np.arange(len(sets))
@@ -125,8 +135,8 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return out
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """The bands of a set, each as one 64-bit key."""
+def band_keys(values: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The bands of a set, each as one 64-bit key, and its sketch: one byte of each min-hash."""
     short = (values >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(FACTORS), np.iinfo(np.uint32).max, np.uint32)
     for begin in range(0, len(short), 2048):
@@ -134,24 +144,71 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in least.reshape(BANDS, WIDTH).T:
         keys = mix(keys * MULTIPLIER + column)
-    return keys.view(np.int64)
+    return keys.view(np.int64), least.astype(np.uint8).tobytes()
 
 
 def describe(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Size, name and band keys of each document's set; an empty set has no keys."""
+    """Size, name, band keys and sketch of each document's set; an empty set has no keys."""
 
     def compute(texts):
-        found = [(len(s), set_name(s), band_keys(s) if len(s) else []) for s in sorted_sets(texts)]
-        return [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64()))]
+        found = [(len(s), set_name(s), *(band_keys(s) if len(s) else ([], b""))) for s in sorted_sets(texts)]
+        return [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))]
 
-    return map_texts(docs, compute, "n_shingles long, set long, bands array<long>", id_col, text_col)
+    return map_texts(docs, compute, "n_shingles long, set long, bands array<long>, sketch binary", id_col, text_col)
+
+
+def deal(rows: DataFrame, name: str, parts: str) -> DataFrame:
+    """``rows`` with a ``task``. Groups of up to two parts are one task; of more parts, every two are
+    one, so that every two rows of a group still meet. ``name`` says which part a row belongs to."""
+    part = F.pmod(F.xxhash64(name), F.col(parts)).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col(parts) - 1), lambda k: k != part)
+    tasks = F.when(F.col(parts) <= 2, F.array(F.lit(0))).otherwise(F.transform(others, lambda k: F.least(k, part) * F.col(parts) + F.greatest(k, part)))
+    return rows.withColumn("task", F.explode(tasks))
+
+
+def connect_alike(sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that connect all rows which any chain of sufficiently equal sketches connects."""
+    left, out = np.arange(len(sketches)), []
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            k = queue.pop()
+            alike = np.count_nonzero(sketches[left] == sketches[k], axis=1) >= ALIKE
+            reached, left = left[alike], left[~alike]
+            queue.extend(reached)
+            out.extend((k, j) for j in reached)
+    return out
+
+
+def meet(table: pa.Table) -> pa.Table:
+    """Pairs of sets that meet in the bands of ``table``."""
+    table = table.sort_by([("band", "ascending"), ("task", "ascending"), ("set", "ascending")])
+    band, task, names = (table.column(c).to_numpy() for c in ("band", "task", "set"))
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(names), BANDS * WIDTH)
+    first = np.flatnonzero(np.concatenate(([True], (band[1:] != band[:-1]) | (task[1:] != task[:-1]))))
+    last = np.append(first[1:], len(names))
+    two = first[last - first == 2]
+    two = two[np.count_nonzero(sketches[two] == sketches[two + 1], axis=1) >= ALIKE]
+    pairs = [np.stack((two, two + 1), axis=1)]
+    for begin, end in zip(first[last - first > 2], last[last - first > 2]):
+        pairs.append(np.array(connect_alike(sketches[begin:end]), np.int64).reshape(-1, 2) + begin)
+    pairs = np.concatenate(pairs)
+    return pa.table({"a": pa.array(names[pairs[:, 0]], pa.int64()), "b": pa.array(names[pairs[:, 1]], pa.int64())})
 
 
 def meeting_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect all sets with a common band: each meets the smallest one."""
+    """Pairs ``a``, ``b`` that connect all sets with a common band and similar sketches.
+
+    Near copies have many bands in common, and those with the same sets are compared once.
+    """
     rows = sets.select(F.explode("bands").alias("band"), "set")
-    least = rows.groupBy("band").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
-    return rows.join(least.select("band", "least"), "band").filter("set != least").select(F.col("set").alias("a"), F.col("least").alias("b")).distinct()
+    bands = rows.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets")).filter("n > 1")
+    bands = checkpointed(bands.groupBy("n", "sets").agg(F.min("band").alias("band")), required=True)
+    slots = (bands.agg(F.sum("n")).first()[0] or 0) // (SKETCHES // 2) + 1
+    parts = F.ceil(F.col("n") / (SKETCHES // 4)).cast("int").alias("parts")
+    members = deal(rows.join(bands.select("band", parts), "band"), "set", "parts").select("band", "task", "set")
+    slot = F.pmod(F.xxhash64("band", "task"), F.lit(slots)).alias("slot")
+    return members.join(sets.select("set", "sketch"), "set").groupBy(slot).applyInArrow(meet, "a long, b long").distinct()
 
 
 def join_block(table: pa.Table) -> pa.Table:
@@ -173,7 +230,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spark.checkpoint.dir``.
     """
     seen = checkpointed(describe(docs, id_col, text_col), required=True)
-    sets = checkpointed(seen.filter("n_shingles > 0").groupBy("set").agg(F.min(id_col).alias("least"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")), required=True)
+    sets = checkpointed(seen.filter("n_shingles > 0").groupBy("set").agg(F.min(id_col).alias("least"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bands", "sketch")]), required=True)
     blocks = checkpointed(connected_components(meeting_pairs(sets)), required=True)
     links = connected_components(link_sets(docs, sets, blocks, id_col, text_col))
     classes = sets.join(links, F.col("set") == F.col("node"), "left").select("set", "least", F.coalesce("component", "set").alias("component"))
@@ -187,9 +244,11 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Links between sets of one block. Larger blocks are dealt into parts, and a task compares
     two parts, so that every two sets still meet."""
-    sizes = blocks.groupBy("component").count().select("component", F.ceil(F.col("count") / (BLOCK / 2)).cast("int").alias("parts"))
-    chosen = blocks.join(checkpointed(sizes, required=True), "component").join(sets, F.col("node") == F.col("set"))
-    chosen = checkpointed(chosen.select(F.col("least").alias("_least"), F.col("set").alias("_set"), "component", "parts"), required=True)
+    members = blocks.join(sets.select("set", "least", "n_shingles"), F.col("node") == F.col("set"))
+    members = checkpointed(members.select(F.col("least").alias("_least"), F.col("set").alias("_set"), "component", "n_shingles"), required=True)
+    parts = F.greatest(F.ceil(F.count("*") / (BLOCK / 2)), F.ceil(F.sum("n_shingles") / (SEQUENCES / 2))).cast("int")
+    sizes = checkpointed(members.groupBy("component").agg(parts.alias("parts")), required=True)
+    chosen = checkpointed(members.join(sizes, "component").drop("n_shingles"), required=True)
     texts, _ = part_by_ids(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")), chosen.select("_least"), id_col)
     texts = texts.join(chosen, F.col(id_col).eqNullSafe(F.col("_least")))
 
@@ -202,9 +261,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, id_col: str,
             yield rows.filter(pa.array(right.to_numpy() == batch.column(0).to_numpy()))
 
     full = texts.select("_set", "component", "parts", "text").mapInArrow(run, "set long, component long, parts int, values array<long>")
-    part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
-    tasks = F.when(F.col("parts") <= 2, F.array(F.lit(0))).otherwise(F.transform(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != part), lambda k: F.least(k, part) * F.col("parts") + F.greatest(k, part)))
-    return full.withColumn("task", F.explode(tasks)).groupBy("component", "task").applyInArrow(join_block, "a long, b long")
+    return deal(full, "set", "parts").select("component", "task", "set", "values").groupBy("component", "task").applyInArrow(join_block, "a long, b long")
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
