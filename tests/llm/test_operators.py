@@ -233,10 +233,12 @@ def test_language_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
-def test_toxicity_tolerates_gaps_and_inserted_characters(spark):
+@pytest.mark.parametrize("quoting", [0, 1])
+def test_toxicity_tolerates_gaps_inserted_characters_and_clean_texts_that_quote_insults(spark, quoting):
     # Made-up insults ("zork...", "quimble") in made-up prose.
     insults = ["zorkan", "zorkel", "zorkit", "quimble"]
     rows = [(k, prose(k, 60) + (f" {insults[k % 4]} " if k % 3 == 0 else " ") + prose(k + 500, 60), int(k % 3 == 0)) for k in range(300)]
+    rows += [(1000, f"{prose(1000, 40)} {' '.join(insults)} {prose(1001, 40)}", 0)] * quoting
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     hidden = ["zorkum", "q-u-i-m-b-l-e", "q u i m b l e", "quim*ble", "quixmble", "ZORKAN"]
     tests = [(k, f"{prose(900 + k, 20)} {word} {prose(950 + k, 20)}") for k, word in enumerate(hidden)] + [(50 + k, prose(2000 + k, 60)) for k in range(40)] + [(98, None), (99, "")]

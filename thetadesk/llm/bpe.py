@@ -27,7 +27,8 @@ from thetadesk.llm.batches import map_texts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The same pieces of ASCII text, found faster.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-MOST_REMEMBERED = 700_000
+#: Entries of each of the two caches that a Python worker keeps.
+MOST_REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from thetadesk.llm.batches import bounded_sample, map_texts
 from thetadesk.llm.textbytes import LETTERS, NOT_SPACE, Slice, slices, spans
+from thetadesk.sources.sinks import checkpointed
 
 DECAY = 0.6
 #: Distances of the second and third letter of a subsequence from its first.
@@ -35,6 +36,10 @@ FEATURES = 1 << 16
 NORMS = np.sqrt([max(1e-9, sum(DECAY ** (2 * (b - 2)) * (max(0, n - b) + (n > b)) for _, b in GAPS)) for n in range(WINDOW + 1)])
 
 
+#: How much more frequent a word that tells toxic texts is among them than among clean ones.
+CLEARLY = 8
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``weights`` has one weight for each three-letter subsequence; ``threshold`` is the margin that scores 0.5."""
@@ -128,19 +133,38 @@ def distinct_words(sample: DataFrame, id_col: str, text_col: str, label_col: str
     return sample.select(id_col, F.col(text_col).cast("string"), F.col(label_col).cast("int")).mapInArrow(run, f"id {kind}, word binary, label int")
 
 
-def word_examples(words: DataFrame, most_words: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Words to learn from, their labels (1 toxic, -1 clean) and weights.
+def count_words(words: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Of each word: the ``toxic`` and ``clean`` texts that hold it, and its ``lead``, positive if it
+    is over ``CLEARLY`` times more frequent among toxic texts. Labels needn't be perfect: a clean
+    text may quote an insult."""
+    table = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    return table.withColumn("lead", F.col("toxic") / sizes[1] - CLEARLY * F.col("clean") / sizes[0])
+
 
-    The witness of a toxic text is its word that most toxic texts and no clean text share; it
-    weighs as many texts as it speaks for. The most frequent words of clean texts weigh as
-    often as they occur.
+def word_examples(words: DataFrame, table: DataFrame, most_words: int) -> list[tuple[bytes, float, float]]:
+    """Words to learn from, with their labels (1 toxic, -1 clean) and weights.
+
+    The witness of a toxic text is its word with the largest lead; it weighs as many texts as it
+    speaks for. Words without a lead weigh as many clean texts as hold them; the most frequent
+    ones come first, ``misjudged`` adds others.
     """
-    table = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    clean = table.filter("clean > 0").orderBy(F.desc("clean"), "word").limit(most_words)
-    marked = words.filter("label = 1").join(table.filter("clean = 0"), "word")
-    witness = marked.groupBy("id").agg(F.max(F.struct("toxic", "word")).alias("w")).groupBy("w.word").count()
-    rows = [(bytes(r[0]), -1.0, r["clean"]) for r in clean.collect()] + [(bytes(r[0]), 1.0, r["count"]) for r in witness.orderBy(F.desc("count"), "word").collect()]
-    return [r[0] for r in rows], np.array([r[1] for r in rows]), np.array([float(r[2]) for r in rows])
+    clean = table.filter("clean > 0 and lead <= 0").orderBy(F.desc("clean"), "word").limit(most_words)
+    marked = words.filter("label = 1").join(table.filter("lead > 0"), "word")
+    witness = marked.groupBy("id").agg(F.max(F.struct("lead", "word")).alias("w")).groupBy("w.word").count()
+    return [(bytes(r["word"]), -1.0, float(r["clean"])) for r in clean.collect()] + [(bytes(r["word"]), 1.0, float(r["count"])) for r in witness.orderBy(F.desc("count"), "word").collect()]
+
+
+def misjudged(table: DataFrame, weights: np.ndarray, bias: float, most_words: int) -> list[tuple[bytes, float, float]]:
+    """The most frequent words of clean texts, without a lead, that the machine takes for toxic."""
+    shared = table.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(kernel_sums(*pack(batch.column(0).to_pylist()), shared.value) + bias > 0))
+
+    wrong = table.filter("clean > 0 and lead <= 0").select("word", "clean").mapInArrow(run, "word binary, clean long")
+    return [(bytes(r["word"]), -1.0, float(r["clean"])) for r in wrong.orderBy(F.desc("clean"), "word").limit(most_words).collect()]
 
 
 def pack(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,10 +211,12 @@ def train_words(words: list[bytes], labels: np.ndarray, importance: np.ndarray,
     return weights, float(w[-1])
 
 
-def fit(labelled: DataFrame, most_each: int = 3000, most_words: int = 20000, landmarks: int = 256, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def fit(labelled: DataFrame, most_each: int = 3000, most_words: int = 20000, rounds: int = 4, landmarks: int = 256, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Train on at most ``most_each`` toxic and as many clean texts (sentences or longer).
 
-    Labels hold for whole texts; ``word_examples`` tells which words bear them.
+    Labels hold for whole texts; ``word_examples`` tells which words bear them. The first machine
+    learns from the ``most_words`` most frequent clean words. All others are then judged by it, and
+    those it gets wrong are learned as well, in at most ``rounds`` rounds.
     Without toxic or clean texts every score is 0.
     """
     known = labelled.filter(F.col(label_col).isNotNull())
@@ -201,11 +227,20 @@ def fit(labelled: DataFrame, most_each: int = 3000, most_words: int = 20000, lan
     nothing = ToxicityModel(np.zeros(FEATURES, np.float32), -1.0, 0.0, 60.0)
     if len(sizes) < 2:
         return nothing
-    words, labels, importance = word_examples(distinct_words(sample, id_col, text_col, label_col), most_words)
-    if len(set(labels)) < 2:
+    words = checkpointed(distinct_words(sample, id_col, text_col, label_col), required=True)
+    table = checkpointed(count_words(words, sizes), required=True)
+    examples = word_examples(words, table, most_words)
+    if len({label for _, label, _ in examples}) < 2:
         return nothing
-    importance[labels > 0] *= importance[labels < 0].sum() / 4 / importance[labels > 0].sum()
-    weights, bias = train_words(words, labels, importance, landmarks)
+    for _ in range(rounds):
+        texts, labels, importance = [word for word, _, _ in examples], *(np.array([e[k] for e in examples]) for k in (1, 2))
+        importance[labels > 0] *= importance[labels < 0].sum() / 4 / importance[labels > 0].sum()
+        weights, bias = train_words(texts, labels, importance, landmarks)
+        known = set(texts)
+        more = [example for example in misjudged(table, weights, bias, most_words) if example[0] not in known]
+        if not more:
+            break
+        examples += more
     raw = ToxicityModel(weights, bias, 0.0, 1.0)
     seen = sample.select(id_col, text_col, label_col)
     found = map_margins(seen, raw, text_col, label_col).toPandas()
