@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Bytes of text that are worked on at once; a longer text is taken alone.
+PIECE_BYTES = 2_000_000
+
+
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of at most ``PIECE_BYTES`` of text (its second column)."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fields: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and the columns that ``compute`` makes of the texts of a
     batch. ``fields`` names and types them, as in ``"score double, n long"``."""
@@ -18,8 +35,8 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fi
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], names=schema.names)
+            for piece in pieces(batch):
+                yield pa.RecordBatch.from_arrays([piece.column(0), *compute(piece.column(1))], names=schema.names)
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
