@@ -10,6 +10,10 @@ from thetadesk.plans import history, ledger, orders, screening, ticks
 from thetadesk.plans.oracles import oracle_queries
 
 JOBS = {
+    "ledger_refresh_spreads": ledger.ledger_refresh_spreads,
+    "ledger_pnl_history": ledger.ledger_pnl_history,
+    "screen_backtest": screening.screen_backtest,
+    "position_reconciliation": ledger.position_reconciliation,
     "sheet_update_stamps": ledger.sheet_update_stamps,
     "history_holes": history.history_holes,
     "signed_fills": ledger.signed_fills,

@@ -97,6 +97,10 @@ def resolve_contracts(descriptions: DataFrame, instruments: DataFrame) -> DataFr
     )
 
 
+#: Decides which of a token's quotes is current: the last in this order.
+QUOTE_ORDER = ["fetched_at", "request_id", "last_price", "quote_key", "buy_quantity", "sell_quantity", "bid", "ask"]
+
+
 def latest_quotes(quote_snaps: DataFrame, as_of: datetime, tokens: DataFrame | None = None) -> DataFrame:
     """Per token, the current quote: latest fetched_at at or before ``as_of``, ties to the
     higher request_id, then the higher last_price. One poll can list a token more than once
@@ -114,7 +118,7 @@ def latest_quotes(quote_snaps: DataFrame, as_of: datetime, tokens: DataFrame | N
     q = with_best_prices(q).drop("depth")
     others = [c for c in q.columns if c != "instrument_token"]
     latest = q.groupBy("instrument_token").agg(
-        F.max_by(F.struct(*others), F.struct("fetched_at", "request_id", "last_price", "quote_key", "buy_quantity", "sell_quantity", "bid", "ask")).alias("q")
+        F.max_by(F.struct(*others), F.struct(*QUOTE_ORDER)).alias("q")
     )
     return latest.select("instrument_token", *[F.col("q").getField(c).alias(c) for c in others])
 

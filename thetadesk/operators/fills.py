@@ -43,13 +43,14 @@ def net_daily_fills(fills: DataFrame) -> DataFrame:
     over buys and sells alike, the latest execution time, and the export expiry of the
     earliest export row. Side is sell below zero, else buy; rows netting to 0 stay.
 
-    Prices are averaged as decimals so that the mean does not depend on partition order.
+    Prices are added up as decimals so that the mean does not depend on partition order.
     """
     used = ["account_id", "trade_date", "symbol", "segment", "trade_type", "quantity", "price", "order_execution_time", "expiry"]
     signed = _signed(dedupe_trades(fills, used))
     netted = signed.groupBy("account_id", "trade_date", "symbol").agg(
         F.sum("qty").cast("int").alias("qty"),
         F.avg(F.col("price").cast("decimal(18,4)")).alias("price_d"),
+        (F.sum(F.col("price").cast("decimal(18,4)")).cast("double") / F.count("price")).alias("price"),
         F.max("executed_at").alias("last_exec"),
         F.min_by("expiry", F.struct("export_file", "row_no")).alias("expiry"),
     )
@@ -58,7 +59,7 @@ def net_daily_fills(fills: DataFrame) -> DataFrame:
         "trade_date",
         "symbol",
         "qty",
-        F.col("price_d").cast("double").alias("price"),
+        "price",
         "last_exec",
         "expiry",
         F.when(F.col("qty") < 0, F.lit("sell")).otherwise(F.lit("buy")).alias("side"),
@@ -212,14 +213,14 @@ def booked_spreads(matches: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-BOOK_COLUMNS = ["account_id", "trade_date", "role", "symbol", "qty", "entry_price", "entry_ts", "units", "max_loss"]
+BOOK_COLUMNS = ["account_id", "trade_date", "role", "symbol", "qty", "entry_price", "current_price", "entry_ts", "units", "max_loss", "pnl"]
 
 
 def book_spreads(spreads: DataFrame) -> DataFrame:
     """Spread, long-leg and short-leg rows of each booked spread.
 
     The spread row carries units and max loss; leg rows carry signed quantity and entry
-    price. P&L starts at 0 and leg current prices start NULL (unpriced, not worthless).
+    price. P&L starts at 0 and current prices start NULL (unpriced, not worthless).
     """
     rows = F.array(
         F.struct(
@@ -247,7 +248,8 @@ def book_spreads(spreads: DataFrame) -> DataFrame:
             F.lit(None).cast("double").alias("max_loss"),
         ),
     )
-    return spreads.select("account_id", "trade_date", "entry_ts", F.inline(rows)).select(*BOOK_COLUMNS)
+    booked = spreads.select("account_id", "trade_date", "entry_ts", F.lit(None).cast("double").alias("current_price"), F.inline(rows))
+    return booked.withColumn("pnl", F.when(F.col("role") == "spread", 0.0)).select(*BOOK_COLUMNS)
 
 
 COST_COLUMNS = ["brokerage", "stt", "exchange", "gst", "sebi", "stamp", "total"]

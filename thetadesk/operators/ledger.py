@@ -228,7 +228,8 @@ LEDGER_REFRESH_COLUMNS = ["account_id", "label", "entry_ts", "qty", "entry_price
 
 
 def spread_pnl(refreshed: DataFrame, spread_rows: DataFrame) -> DataFrame:
-    """Per spreads-sheet row: the legs' summed P&L, or the sheet's P/L for a spread without legs."""
+    """The spreads-sheet rows with ``pnl`` set to their legs' summed P&L, NULL if a leg has no price.
+    A spread without legs or without a number keeps the sheet's P/L."""
     per_spread = refreshed.filter(F.col("spread_number").isNotNull()).groupBy("account_id", "spread_number").agg(
         F.count(F.lit(1)).alias("legs"),
         F.count("current_price").alias("priced"),
@@ -236,7 +237,7 @@ def spread_pnl(refreshed: DataFrame, spread_rows: DataFrame) -> DataFrame:
     )
     s = spread_rows.join(per_spread, ["account_id", "spread_number"], "left")
     pnl = F.when(F.col("legs").isNull(), F.col("pnl")).when(F.col("priced") == F.col("legs"), F.col("leg_pnl"))
-    return s.select("account_id", "spread_number", "label", pnl.alias("pnl"))
+    return s.withColumn("pnl", pnl).select(*spread_rows.columns)
 
 
 def days_to_expiry(expiry: Column, as_of: datetime) -> Column:

@@ -68,20 +68,25 @@ def bar_start_of(ts: Column, interval: str, hours: SessionHours = SESSION) -> Co
     return F.timestamp_add("MICROSECOND", F.lit(anchor) + F.floor(off / F.lit(step)) * F.lit(step), midnight(ts))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A digest of all columns that only equal rows share: other than a hash over the columns,
+    it depends on which of them are NULL."""
+    return F.unhex(F.md5(F.to_json(F.struct(*sorted(rows.columns)))))
+
+
 def ticks_to_bars(ticks: DataFrame, intervals=("minute", "5minute", "60minute", "day"), hours: SessionHours = SESSION) -> DataFrame:
     """OHLC bars of the requested intervals, keyed by (token, interval, bar_start), from
     de-duplicated ticks whose exchange time lies within 09:15:00-15:30:00.
 
     Ticks become minute bars that carry the order keys of their open and close; longer bars
-    are rolled up from those, so the ticks are aggregated once. Exact repeats are told by two
-    64-bit hashes over all columns: only the columns that bars need are shuffled. A hot token is
+    are rolled up from those, so the ticks are aggregated once. Exact repeats are told by a digest
+    of the row as JSON, which names each field that has a value: only the columns that bars need are shuffled. A hot token is
     spread over its many minutes, never held by one task.
     """
     ts = F.col("exchange_timestamp")
     tod = time_of_day_micros(ts)
     inside = ticks.filter(ts.isNotNull() & tod.between(micros_of(hours.market_open), micros_of(hours.market_close)))
-    same = [F.xxhash64(*ticks.columns).alias("_h1"), F.xxhash64(F.lit(1), *reversed(ticks.columns)).alias("_h2")]
-    kept = inside.select("instrument_token", "batch_file", "last_price", "exchange_timestamp", *same).dropDuplicates()
+    kept = inside.select("instrument_token", "batch_file", "last_price", "exchange_timestamp", row_digest(ticks).alias("_same")).dropDuplicates()
     us = F.timestamp_diff("MICROSECOND", midnight(ts), ts)
     minutes = kept.groupBy("instrument_token", bar_start_of(ts, "minute", hours).alias("minute")).agg(
         F.min(_price_order(us, False)).alias("open"),

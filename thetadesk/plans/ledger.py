@@ -17,9 +17,11 @@ from thetadesk.functions.labels import build_label, long_leg_of, parse_label, sh
 from thetadesk.operators import fills as fill_ops
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
+from thetadesk.operators.ledger_history import pnl_history
+from thetadesk.operators.reconciliation import position_reconciliation as reconcile
 from thetadesk.sources import sinks
 from thetadesk.sources.exports import read_trade_exports
-from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid, sheet_accounts, sheet_spread_numbers, sheet_update_stamps as _sheet_update_stamps
+from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid, load_spread_report, sheet_accounts, sheet_spread_numbers, sheet_update_stamps as _sheet_update_stamps
 from thetadesk.sources.ledger import load_tradebooks as _load_tradebooks
 from thetadesk.sources.tables import Tables, latest_quote_time, lit_ts
 
@@ -189,6 +191,19 @@ def spread_pnl_after_costs(spark: SparkSession, data_dir: str, as_of: datetime |
     return spreads.select("account_id", "spread_number", "pnl", costs.alias("costs"), (F.col("pnl") - costs).alias("net_pnl"))
 
 
+def ledger_pnl_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's profit curve, open spreads and drawdown at the close of each trading day."""
+    t = Tables(spark, data_dir)
+    legs = sinks.checkpointed(spread_legs(numbered_spreads(t.fills, t.instruments)))
+    return pnl_history(legs, t.fills, t.instruments, t.quote_snaps, t.bars)
+
+
+def position_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Open option quantities of each account in its ledger, at the broker and by its trades."""
+    t = Tables(spark, data_dir)
+    return reconcile(load_position_grid(t.ledger_rows), t.account_snapshots, t.fills, resolve_as_of(t, as_of))
+
+
 LEG_SNAPSHOT_COLUMNS = [
     "account_id", "spread_number", "role", "leg_label", "symbol", "qty", "entry_price", "entry_ts", "status", "current_price",
 ]
@@ -303,7 +318,18 @@ def spread_pnl(spark: SparkSession, data_dir: str, as_of: datetime | None = None
     """Spreads-sheet rows with P&L rolled up from their re-marked legs."""
     t = Tables(spark, data_dir)
     refreshed = refreshed_ledger(t, resolve_as_of(t, as_of))
-    return ledger_ops.spread_pnl(refreshed, load_spread_grid(t.ledger_rows))
+    return ledger_ops.spread_pnl(refreshed, load_spread_report(t.ledger_rows)).select("account_id", "spread_number", "label", "pnl")
+
+
+SPREAD_REPORT_COLUMNS = ["account_id", "row_no", "label", "units", "entry_ts", "pnl", "max_loss", "spread_number"]
+
+
+def ledger_refresh_spreads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The spreads report of a ledger refresh: every spread of the sheets with its new P&L."""
+    t = Tables(spark, data_dir)
+    a = resolve_as_of(t, as_of)
+    report = ledger_ops.spread_pnl(refreshed_ledger(t, a), load_spread_report(t.ledger_rows))
+    return report.select(*SPREAD_REPORT_COLUMNS, lit_ts(a).alias("updated_at"))
 
 
 def open_risk(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -385,6 +411,6 @@ def publish_ledger_snapshot(
     refreshed = sinks.checkpointed(refreshed.select(*ledger_ops.LEDGER_REFRESH_COLUMNS))
     stamp = lit_ts(a).alias("updated_at")
     sinks.write_snapshot(refreshed.select("*", stamp), root, a, "positions")
-    spreads = ledger_ops.spread_pnl(refreshed, load_spread_grid(ledger_rows))
-    sinks.write_snapshot(spreads.select("*", stamp), root, a, "spreads")
+    spreads = ledger_ops.spread_pnl(refreshed, load_spread_report(ledger_rows))
+    sinks.write_snapshot(spreads.select(*SPREAD_REPORT_COLUMNS, stamp), root, a, "spreads")
     return folder

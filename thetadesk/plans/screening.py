@@ -18,6 +18,7 @@ from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators import orders as order_ops
 from thetadesk.operators import risk as risk_ops
 from thetadesk.operators import screening as screen_ops
+from thetadesk.operators.backtest import backtest
 from thetadesk.params import RISK, SCREEN, RiskParams, ScreenParams
 from thetadesk.plans.ledger import resolve_as_of
 from thetadesk.sources import sinks
@@ -166,12 +167,19 @@ def spread_order_screen(
 
 
 def price_working_orders(spark: SparkSession, data_dir: str, as_of: datetime | None = None, params: ScreenParams = SCREEN) -> DataFrame:
-    """Limit prices for open orders from the current book."""
+    """Limit prices, from the current book, of the orders that were open at ``as_of``."""
     t = Tables(spark, data_dir)
     a = resolve_as_of(t, as_of)
-    states = order_ops.latest_order_state(t.order_events).filter(F.col("status") == "OPEN")
-    chain = contract_ops.quoted_chain(t.instruments, t.quote_snaps, a)
-    return screen_ops.price_working_orders(states, chain, params)
+    events = union_all([t.order_events, t.resting_orders]).filter(F.col("order_timestamp") <= lit_ts(a))
+    working = order_ops.latest_order_state(events).filter(F.col("status") == "OPEN")
+    chain = contract_ops.quoted_chain(t.instruments.filter(F.col("exchange") == "NFO"), t.quote_snaps, a)
+    return screen_ops.price_working_orders(working, chain, params)
+
+
+def screen_backtest(spark: SparkSession, data_dir: str, at: time = time(15), params: ScreenParams = SCREEN) -> DataFrame:
+    """What every spread that the screen would have allowed on past days earned by expiry."""
+    t = Tables(spark, data_dir)
+    return backtest(t.instruments, t.quote_snaps, t.bars, at, params)
 
 
 # ---------------------------------------------------------------- accounts

@@ -123,6 +123,23 @@ def load_spread_grid(ledger_rows: DataFrame) -> DataFrame:
     )
 
 
+def load_spread_report(ledger_rows: DataFrame) -> DataFrame:
+    """The columns of ``load_spread_grid`` for every row of the spreads sheet whose first cell is not
+    empty. An empty cell is NULL and does not hide those after it, so a spread without a P/L stays."""
+    rows = ledger_rows.filter((F.col("sheet") == "spreads") & (F.col("row_no") >= 3))
+    cell = lambda k: F.get("cells", F.lit(k))
+    return rows.filter(~_is_blank(cell(0))).select(
+        "account_id",
+        "row_no",
+        cell(0).alias("label"),
+        parse_int(cell(1)).alias("units"),
+        parse_wall_ts(cell(2)).alias("entry_ts"),
+        parse_number(cell(3)).alias("pnl"),
+        parse_number(cell(4)).alias("max_loss"),
+        parse_int(cell(5)).alias("spread_number"),
+    )
+
+
 def sheet_spread_numbers(ledger_rows: DataFrame) -> DataFrame:
     """Every spread number that stands in a spreads sheet, also on rows with empty cells before it."""
     rows = ledger_rows.filter((F.col("sheet") == "spreads") & (F.col("row_no") >= 3))

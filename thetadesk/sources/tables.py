@@ -25,6 +25,9 @@ TABLE_NAMES = (
     "account_snapshots",
     "ledger_rows",
     "watchlist",
+    "resting_orders",
+    "export_files",
+    "tick_files",
 )
 
 
