@@ -10,6 +10,7 @@ from thetadesk.plans import history, ledger, orders, screening, ticks
 from thetadesk.plans.oracles import oracle_queries
 
 JOBS = {
+    "cash_symbol_history": history.cash_symbol_history,
     "ledger_refresh_spreads": ledger.ledger_refresh_spreads,
     "ledger_pnl_history": ledger.ledger_pnl_history,
     "screen_backtest": screening.screen_backtest,

@@ -7,11 +7,15 @@ then spread over its dates instead of landing on one task, and no range join is
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thetadesk.functions.timecols import at_time, micros_of, time_of_day_micros
+from thetadesk.operators.contracts import watch_symbols
 from thetadesk.params import CHUNKS, SESSION, ChunkParams, SessionHours
+from thetadesk.sources.market import load_bars
 
 BAR_VALUE_COLUMNS = ["open", "high", "low", "close", "volume", "oi"]
 MERGED_COLUMNS = ["instrument_token", "interval", "bar_ts", *BAR_VALUE_COLUMNS]
@@ -221,3 +225,21 @@ def history_holes(bars: DataFrame) -> DataFrame:
     return steps.filter(F.col("k") - F.col("last_k") > 1).select(
         "instrument_token", "interval", "hole_from", F.col("before").alias("hole_to"), (F.col("k") - F.col("last_k") - 1).cast("bigint").alias("missing")
     )
+
+
+CASH_HISTORY_COLUMNS = ["symbol", "instrument_token", "bar_ts", "open", "high", "low", "close", "volume"]
+
+
+def cash_symbol_history(watchlist: DataFrame, instruments: DataFrame, bars: DataFrame, from_date: date | None = None, to_date: date | None = None) -> DataFrame:
+    """The stored 5-minute bars of every watch-listed symbol between two dates, both included.
+
+    A symbol's token is that of the only NSE contract of exactly that name. A symbol without a token
+    or without bars has one row with NULL bar columns. Of repeated fetches of a bar the first counts.
+    """
+    names = instruments.filter(F.col("exchange") == "NSE").groupBy(F.col("tradingsymbol").alias("symbol"))
+    tokens = names.agg(F.min("instrument_token").alias("instrument_token"), F.max("instrument_token").alias("_most")).filter("instrument_token = _most").drop("_most")
+    symbols = watch_symbols(watchlist).withColumnRenamed("tradingsymbol", "symbol").join(tokens, "symbol", "left")
+    values = CASH_HISTORY_COLUMNS[3:]
+    stored = load_bars(bars, "5minute", from_date, to_date, symbols.select("instrument_token"))
+    series = stored.groupBy("instrument_token", "bar_ts").agg(F.min_by(F.struct(*values), "fetch_id").alias("bar"))
+    return symbols.join(series, "instrument_token", "left").select("symbol", "instrument_token", "bar_ts", *[f"bar.{c}" for c in values])

@@ -173,3 +173,17 @@ def store_history(requests: DataFrame, bars: DataFrame, root: str, hours: Sessio
     sinks.append_new_keys(pending.select("request_id", *key), f"{root}/manifest", key)
     current = spark.read.parquet(f"{root}/bars")
     return hist.coverage_gaps(requests, current, hours)
+
+
+def cash_symbol_history(spark: SparkSession, data_dir: str, from_date: date | None = None, to_date: date | None = None) -> DataFrame:
+    """Token and 5-minute bars of every watch-listed cash or ETF symbol."""
+    t = Tables(spark, data_dir)
+    return hist.cash_symbol_history(t.watchlist, t.instruments, t.bars, from_date, to_date)
+
+
+def write_cash_histories(histories: DataFrame, root: str) -> None:
+    """Write the bars of ``cash_symbol_history`` as Parquet under ``root/parquet`` and CSV under
+    ``root/csv``, one folder per symbol, in place of its earlier ones. Symbols without bars write nothing."""
+    rows = sinks.checkpointed(histories.filter("bar_ts is not null"), required=True)
+    for fmt, options in (("parquet", {}), ("csv", {"header": "true"})):
+        sinks.overwrite_partitions(rows, f"{root}/{fmt}", ["symbol"], fmt=fmt, **options)

@@ -19,7 +19,7 @@ from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
 from thetadesk.operators.ledger_history import pnl_history
 from thetadesk.operators.reconciliation import position_reconciliation as reconcile
-from thetadesk.sources import sinks
+from thetadesk.sources import sinks, trade_imports
 from thetadesk.sources.exports import read_trade_exports
 from thetadesk.sources.ledger import dedupe_trades, load_position_grid, load_spread_grid, load_spread_report, sheet_accounts, sheet_spread_numbers, sheet_update_stamps as _sheet_update_stamps
 from thetadesk.sources.ledger import load_tradebooks as _load_tradebooks
@@ -49,6 +49,16 @@ def load_ledger_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_position_grid(Tables(spark, data_dir).ledger_rows)
 
 
+def import_trade_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derivative trades from the broker's export files, workbooks and CSV alike, each once."""
+    return trade_imports.import_trade_exports(Tables(spark, data_dir).export_files)
+
+
+def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files and trade rows that can't be read, with the reason."""
+    return trade_imports.export_rejects(Tables(spark, data_dir).export_files)
+
+
 def signed_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derivative fills with sells negated."""
     return fill_ops.signed_fills(Tables(spark, data_dir).fills)

@@ -11,7 +11,7 @@ from thetadesk.operators import contracts as contract_ops
 from thetadesk.operators import ticks as tick_ops
 from thetadesk.params import MONITOR, SESSION, MonitorParams, SessionHours
 from thetadesk.plans.ledger import resolve_as_of
-from thetadesk.sources import sinks
+from thetadesk.sources import sinks, tick_imports
 from thetadesk.sources.accounts import load_account_snapshots as _load_account_snapshots
 from thetadesk.sources.market import load_instruments as _load_instruments
 from thetadesk.sources.market import load_quotes as _load_quotes
@@ -132,3 +132,14 @@ def run_tick_archive(spark: SparkSession, data_dir: str, root: str, snapshot_dat
     write_tick_archive(tick_ops.tick_archive(t.ticks, t.instruments, t.watchlist), f"{root}/ticks")
     day = snapshot_date or resolve_as_of(t, None).date()
     write_universe_snapshot(universe_snapshot(t, day), f"{root}/universe")
+
+
+def import_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks from archived batch files, with the instrument token that the files lack."""
+    t = Tables(spark, data_dir)
+    return tick_imports.import_tick_files(t.tick_files, t.instruments)
+
+
+def tick_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived batch files that are refused, with the reason."""
+    return tick_imports.tick_file_rejects(Tables(spark, data_dir).tick_files)

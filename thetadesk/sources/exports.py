@@ -66,6 +66,8 @@ def _xlsx_rows(content: bytes) -> list[list[str]]:
         root = ElementTree.fromstring(z.read(sheets[0]))
     rows: list[list[str]] = []
     for row in root.iter(f"{{{NS['m']}}}row"):
+        # Rows without cells are left out of the sheet; row numbers count them.
+        rows.extend([] for _ in range(int(row.get("r", len(rows) + 1)) - 1 - len(rows)))
         cells: dict[int, str] = {}
         for c in row.findall("m:c", NS):
             kind = c.get("t")
