@@ -27,8 +27,8 @@ from thetadesk.llm.batches import map_texts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The same pieces of ASCII text, found faster.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-#: Entries of each of the two caches that a Python worker keeps.
-MOST_REMEMBERED = 250_000
+#: Pieces, and pairs of tokens, whose results a Python worker remembers.
+MOST_REMEMBERED, MOST_PAIRS = 200_000, 50_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -121,7 +121,7 @@ class Vocabulary:
                         continue
                     good = fits.get((before, token))
                     if good is None:
-                        if len(fits) >= MOST_REMEMBERED:
+                        if len(fits) >= MOST_PAIRS:
                             fits.clear()
                         good = fits[before, token] = not self.crossed(before, token)
                     if not good:
