@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Spark keeps a Python worker for later tasks, and what its
+    allocators hold on to would add to the memory of every later stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 #: Bytes of text that are worked on at once; a longer text is taken alone.
 PIECE_BYTES = 2_000_000
 
@@ -37,6 +47,7 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fi
         for batch in batches:
             for piece in pieces(batch):
                 yield pa.RecordBatch.from_arrays([piece.column(0), *compute(piece.column(1))], names=schema.names)
+        give_back_memory()
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 

@@ -28,7 +28,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: The same pieces of ASCII text, found faster.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Pieces, and pairs of tokens, whose results a Python worker remembers.
-MOST_REMEMBERED, MOST_PAIRS = 200_000, 50_000
+MOST_REMEMBERED, MOST_PAIRS = 130_000, 130_000
 
 
 def byte_letters() -> dict[str, int]:

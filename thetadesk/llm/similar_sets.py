@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thetadesk.llm.batches import map_texts
+from thetadesk.llm.batches import give_back_memory, map_texts
 from thetadesk.llm.components import connected_components
 from thetadesk.llm.marking import name_rows, part_by_ids, without_ids
 from thetadesk.llm.textbytes import NOT_SPACE, mix, shingles, slices
@@ -218,6 +218,8 @@ def join_block(table: pa.Table) -> pa.Table:
     values = table.column("values").combine_chunks().take(pa.array(first))
     sets = [np.asarray(v.values, np.int64).view(np.uint64) for v in values]
     links = spanning_links(sets)
+    del table, values, sets
+    give_back_memory()
     return pa.table({"a": pa.array(names[[a for a, _ in links]], pa.int64()), "b": pa.array(names[[b for _, b in links]], pa.int64())})
 
 
@@ -259,6 +261,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, blocks: DataFrame, id_col: str,
             values = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
             rows = pa.RecordBatch.from_arrays([*batch.columns[:3], values], names=["set", "component", "parts", "values"])
             yield rows.filter(pa.array(right.to_numpy() == batch.column(0).to_numpy()))
+        give_back_memory()
 
     full = texts.select("_set", "component", "parts", "text").mapInArrow(run, "set long, component long, parts int, values array<long>")
     return deal(full, "set", "parts").select("component", "task", "set", "values").groupBy("component", "task").applyInArrow(join_block, "a long, b long")
