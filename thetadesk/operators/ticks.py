@@ -83,10 +83,19 @@ def ticks_to_bars(ticks: DataFrame, intervals=("minute", "5minute", "60minute",
     of the row as JSON, which names each field that has a value: only the columns that bars need are shuffled. A hot token is
     spread over its many minutes, never held by one task.
     """
+    return bars_of(bar_ticks(ticks, hours), intervals, hours)
+
+
+def bar_ticks(ticks: DataFrame, hours: SessionHours = SESSION) -> DataFrame:
+    """What bars need of the ticks in market hours: four columns and a digest of the whole row."""
     ts = F.col("exchange_timestamp")
-    tod = time_of_day_micros(ts)
-    inside = ticks.filter(ts.isNotNull() & tod.between(micros_of(hours.market_open), micros_of(hours.market_close)))
-    kept = inside.select("instrument_token", "batch_file", "last_price", "exchange_timestamp", row_digest(ticks).alias("_same")).dropDuplicates()
+    inside = ticks.filter(ts.isNotNull() & time_of_day_micros(ts).between(micros_of(hours.market_open), micros_of(hours.market_close)))
+    return inside.select("instrument_token", "batch_file", "last_price", "exchange_timestamp", row_digest(ticks).alias("_same"))
+
+
+def bars_of(reduced: DataFrame, intervals, hours: SessionHours = SESSION) -> DataFrame:
+    """Bars of ``bar_ticks`` rows, each tick once."""
+    ts, kept = F.col("exchange_timestamp"), reduced.dropDuplicates()
     us = F.timestamp_diff("MICROSECOND", midnight(ts), ts)
     minutes = kept.groupBy("instrument_token", bar_start_of(ts, "minute", hours).alias("minute")).agg(
         F.min(_price_order(us, False)).alias("open"),
