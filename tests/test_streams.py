@@ -89,6 +89,21 @@ def test_fill_pairing_stream_equals_batch_across_a_restart(spark, sf001, tmp_pat
     assert rows_of(got, cols) == rows_of(fill_pairing.pair_fill_events(spark, sf001), cols)
 
 
+def test_completed_orders_that_change_again_are_paired_once(spark, tmp_path):
+    # Made-up log: account 1's sell is reported again 85 minutes later, account 2's is taken back.
+    t = dt.datetime(2024, 1, 3, 10)
+    later = [t + dt.timedelta(minutes=m) for m in (0, 5, 60, 90, 1500, 70)]
+    log = [(1, 1, "b1", "BUY", "COMPLETE", 0), (2, 1, "s1", "SELL", "COMPLETE", 1), (3, 2, "b2", "BUY", "COMPLETE", 0), (4, 2, "s2", "SELL", "COMPLETE", 1), (5, 3, "b3", "BUY", "COMPLETE", 0), (6, 3, "s3", "SELL", "COMPLETE", 1)]
+    log += [(7, 9, "x", "BUY", "OPEN", 2), (11, 9, "z", "BUY", "OPEN", 5), (8, 1, "s1", "SELL", "COMPLETE", 3), (9, 2, "s2", "SELL", "CANCELLED", 3), (10, 9, "y", "BUY", "OPEN", 4)]
+    rows = [(i, a, o, "X", side, 50, s, 1.0, later[k], None, later[k]) for i, a, o, side, s, k in log]
+    events = spark.createDataFrame(rows, "event_id long, account_id long, order_id string, tradingsymbol string, transaction_type string, quantity int, status string, average_price double, order_timestamp timestamp_ntz, exchange_timestamp timestamp_ntz, received_at timestamp_ntz")
+    split_in_arrival_order(events, "received_at", str(tmp_path / "src"), 7)
+    fill_pairing.start_fill_pairing_stream(spark, f"{tmp_path}/src/*", str(tmp_path / "out"), str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    cols = ["account_id", "sell_order_id", "buy_order_id"]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+    assert rows_of(fill_pairing.read_pairs(spark, events, str(tmp_path / "out")), cols) == {(1, "s1", "b1"): 1, (3, "s3", "b3"): 1}
+
+
 def test_live_pnl_stream_matches_refresh_at_latest_quote(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     split_in_arrival_order(t.quote_snaps, "request_id", str(tmp_path / "src"), 4)

@@ -4,9 +4,10 @@ Order events arrive out of order and are re-delivered. Per account the state hol
 events of orders that are not final yet and the last final fill. An order is final once
 the event-time watermark has passed its current event; final fills are applied in
 (order time, order id) order: a buy is held (a later buy replaces it), a sell pairs with
-the held buy, or is an orphan, and clears it. Events older than the watermark on
-arrival are late: the stream can't take back what it has emitted, so ``read_pairs`` takes the
-pairs of accounts with late events from the batch form (``order_fill_pairing``) instead.
+the held buy, or is an orphan, and clears it. The stream can't take back what it has emitted.
+Events older than the watermark on arrival come too late for it, and a completed order may
+change again after it was applied. ``read_pairs`` therefore takes the pairs of accounts with such
+events from the batch form (``order_fill_pairing``) instead.
 
 State is kept by ``applyInPandasWithState`` in the stream checkpoint, so a restart
 resumes without re-emitting pairs.
@@ -134,15 +135,24 @@ def start_fill_pairing_stream(
     return writer.outputMode("append").start()
 
 
+def accounts_to_pair_again(events: DataFrame, watermark_delay: str) -> DataFrame:
+    """Accounts whose streamed pairs may be wrong: an event arrived more than ``watermark_delay`` after
+    its time, or an order has a later event than its first completion."""
+    late = F.col("received_at") - F.col("order_timestamp") > F.expr(f"INTERVAL {watermark_delay}")
+    completed = F.min(F.when(F.col("status") == "COMPLETE", F.col("order_timestamp")))
+    orders = unify_order_events(events).groupBy("account_id", "order_id").agg(F.max(late).alias("late"), (F.max("order_timestamp") > completed).alias("changed"))
+    return orders.filter("late or changed").select("account_id").distinct()
+
+
 def read_pairs(spark: SparkSession, events: DataFrame, out_path: str, watermark_delay: str = "10 minutes") -> DataFrame:
-    """The pairs that the stream has written to ``out_path``, corrected for late events.
+    """The pairs that the stream has written to ``out_path``, corrected for late events and for
+    completed orders that changed again.
 
-    An event can only miss the watermark if it arrived more than ``watermark_delay`` after its
-    time. Accounts with such events get the pairs of the whole order log ``events``; only their
-    events are read for that.
+    Accounts with such events get the pairs of the whole order log ``events``; only their
+    events are paired for that.
     """
-    late = events.filter(F.col("received_at") - F.col("order_timestamp") > F.expr(f"INTERVAL {watermark_delay}")).select("account_id").distinct()
-    again = order_ops.order_fill_pairing(order_ops.latest_order_state(events.join(late, "account_id", "left_semi")))
+    again = accounts_to_pair_again(events, watermark_delay)
+    pairs = order_ops.order_fill_pairing(order_ops.latest_order_state(events.join(again, "account_id", "left_semi")))
     columns = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
     written = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
-    return written.join(late, "account_id", "left_anti").select(*columns).unionByName(again.select(*columns))
+    return written.join(again, "account_id", "left_anti").select(*columns).unionByName(pairs.select(*columns))
