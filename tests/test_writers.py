@@ -4,6 +4,7 @@ add nothing when rerun."""
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +101,22 @@ def test_bar_writer_replaces_only_touched_partitions(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{root}/bars").count() == total
 
 
+def test_one_token_lies_in_a_small_part_of_the_bar_store(spark, sf001, tmp_path):
+    merged = Tables(spark, sf001).bars.filter("interval = 'day'").select("instrument_token", "interval", "bar_ts", "close")
+    history.write_bars(merged, str(tmp_path), files=60)
+    tokens = sorted(r[0] for r in merged.select("instrument_token").distinct().collect())
+    token = tokens[len(tokens) // 2]
+    size = read = 0
+    for path in tmp_path.glob("bars/*/*/*.parquet"):
+        meta = pq.read_metadata(path)
+        column = meta.schema.names.index("instrument_token")
+        for group in map(meta.row_group, range(meta.num_row_groups)):
+            held = group.column(column).statistics
+            size += group.num_rows
+            read += group.num_rows * (held.min <= token <= held.max)
+    assert size == merged.count() and 0 < read < size / 4
+
+
 def test_append_new_keys_dedupes_batch(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
     path = str(tmp_path / "t")

@@ -126,12 +126,17 @@ def with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.date_format("bar_ts", "yyyy-MM"))
 
 
-def write_bars(merged: DataFrame, root: str, instruments: DataFrame | None = None) -> None:
-    """Write merged bars as Parquet under ``root/bars`` partitioned by interval and month,
-    replacing only the partitions present in ``merged``; optionally export CSV under
-    ``root/csv`` with one folder per tradingsymbol. Empty input writes nothing."""
-    rows = with_month(merged)
-    sinks.overwrite_partitions(rows, f"{root}/bars", ["interval", "month"])
+#: Order of the stored bars: a load of few tokens reads few files of a month.
+STORE_ORDER = ["interval", "month", "instrument_token", "bar_ts"]
+
+
+def write_bars(merged: DataFrame, root: str, instruments: DataFrame | None = None, files: int | None = None) -> None:
+    """Write merged bars as Parquet under ``root/bars`` partitioned by interval and month and
+    sorted by token inside, replacing only the partitions present in ``merged``; optionally export
+    CSV under ``root/csv`` with one folder per tradingsymbol. Empty input writes nothing.
+    ``files`` sets how many ranges the bars are cut into."""
+    rows = sinks.checkpointed(with_month(merged), required=True)
+    sinks.overwrite_partitions(sinks.clustered(rows, STORE_ORDER, files), f"{root}/bars", ["interval", "month"])
     if instruments is not None:
         symbols = contract_master(instruments).select("instrument_token", "tradingsymbol")
         csv = rows.join(symbols, "instrument_token", "left").withColumn(
@@ -169,7 +174,7 @@ def store_history(requests: DataFrame, bars: DataFrame, root: str, hours: Sessio
         old = stored.filter(part.isin(touched)).select(*served.columns)
         served = hist.merge_bars(old.unionByName(served).drop("month")).transform(with_month)
     served = sinks.checkpointed(served, required=True)
-    sinks.overwrite_partitions(served, f"{root}/bars", ["interval", "month"])
+    sinks.overwrite_partitions(sinks.clustered(served, STORE_ORDER), f"{root}/bars", ["interval", "month"])
     sinks.append_new_keys(pending.select("request_id", *key), f"{root}/manifest", key)
     current = spark.read.parquet(f"{root}/bars")
     return hist.coverage_gaps(requests, current, hours)

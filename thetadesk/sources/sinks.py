@@ -37,6 +37,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     w.format(fmt).save(path)
 
 
+def clustered(df: DataFrame, cols: list[str], files: int | None = None) -> DataFrame:
+    """The rows in the order of ``cols``, each task with a range of its own, so that a written file
+    covers few values of each column and readers skip the others by their Parquet statistics.
+
+    ``files`` sets the number of ranges; without it, adaptive execution picks it by size. ``df``
+    is read twice, once to find the ranges.
+    """
+    ranged = df.repartitionByRange(files, *cols) if files else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)
+
+
 def same_key(alias: str, keys: list[str], rows: DataFrame) -> Column:
     """Whether ``rows`` and the frame named ``alias`` agree in all keys; NULL equals NULL."""
     return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(F.col(f"{alias}.{k}")) for k in keys])
