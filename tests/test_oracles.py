@@ -10,6 +10,11 @@ from thetadesk.plans import history, ledger, orders, screening, ticks
 from thetadesk.plans.oracles import oracle_queries
 
 JOBS = {
+    "pair_log_audit": orders.pair_log_audit,
+    "order_fill_quality": orders.order_fill_quality,
+    "basket_cost_estimate": orders.basket_cost_estimate,
+    "tick_coverage": ticks.tick_coverage,
+    "expiry_worst_case": screening.expiry_worst_case,
     "cash_symbol_history": history.cash_symbol_history,
     "ledger_refresh_spreads": ledger.ledger_refresh_spreads,
     "ledger_pnl_history": ledger.ledger_pnl_history,

@@ -35,6 +35,12 @@ def signed_fills(fills: DataFrame) -> DataFrame:
     return _signed(fills).select(*SIGNED_COLUMNS)
 
 
+def signed_trades(fills: DataFrame) -> DataFrame:
+    """Derivative trades, each once, with signed integer quantity."""
+    used = ["account_id", "symbol", "trade_date", "segment", "trade_type", "quantity", "price", "order_execution_time"]
+    return _signed(dedupe_trades(fills, used))
+
+
 NET_COLUMNS = ["account_id", "trade_date", "symbol", "qty", "price", "last_exec", "expiry", "side"]
 
 

@@ -87,6 +87,50 @@ def order_fill_pairing(states: DataFrame) -> DataFrame:
     )
 
 
+AUDIT_KEY = ["account_id", "buy_order_id", "sell_order_id"]
+
+
+def pair_log_audit(pairs: DataFrame, logged: DataFrame) -> DataFrame:
+    """Every (account, buy, sell) that completed or stands in the pair log: whether it completed, how
+    many lines name it and when the first of them was written.
+
+    Both sides are added up in one aggregation, so either may lack a pair.
+    """
+    done = pairs.filter("buy_order_id is not null").select(*AUDIT_KEY, F.lit(True).alias("done"))
+    lines = logged.select(*AUDIT_KEY, "logged_at", F.lit(1).alias("line"))
+    return done.unionByName(lines, allowMissingColumns=True).groupBy(*AUDIT_KEY).agg(
+        F.coalesce(F.max("done"), F.lit(False)).alias("completed"), F.count("line").alias("times_logged"), F.min("logged_at").alias("first_logged_at")
+    )
+
+
+def order_fill_quality(order_events: DataFrame) -> DataFrame:
+    """One row per order that is now complete: when it was placed and filled, how often its limit
+    moved until then, and what the fill cost against the first limit (positive is a loss).
+
+    Events delivered again count once. A first limit of 0 means a market order, which has no slippage.
+    """
+    same = [c for c in order_events.columns if c not in ("event_id", "received_at")]
+    events = unify_order_events(order_events.groupBy(*same).agg(F.min("event_id").alias("event_id")))
+    order = Window.partitionBy("account_id", "order_id").orderBy("order_timestamp", "event_id")
+    complete = F.col("status") == "COMPLETE"
+    filled_before = F.coalesce(F.max(complete).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    moved = (F.row_number().over(order) > 1) & ~F.col("price").eqNullSafe(F.lag("price").over(order)) & ~filled_before
+    at = F.struct("order_timestamp", "event_id")
+    orders = events.withColumn("moved", moved).groupBy("account_id", "order_id").agg(
+        F.max_by(F.struct("tradingsymbol", "side", "quantity", "status", "average_price"), at).alias("now"),
+        F.min("order_timestamp").alias("placed_at"),
+        F.min(F.when(complete, F.col("order_timestamp"))).alias("filled_at"),
+        F.count_if("moved").cast("int").alias("limit_changes"),
+        F.nullif(F.min_by("price", at), F.lit(0.0)).alias("first_limit"),
+    )
+    against = F.col("now.average_price") - F.col("first_limit")
+    return orders.filter("now.status = 'COMPLETE'").select(
+        "account_id", "order_id", "now.tradingsymbol", "now.side", "now.quantity", "placed_at", "filled_at", "limit_changes", "first_limit",
+        F.col("now.average_price").alias("fill_price"),
+        (F.col("now.quantity") * F.when(F.col("now.side") == "BUY", against).when(F.col("now.side") == "SELL", -against)).alias("slippage"),
+    )
+
+
 LEG_KEY = r"^([0-9]+)(CE|PE)$"
 BASKET_COLUMNS = ["basket_id", "leg_no", "instrument_token", "side", "quantity"]
 

@@ -46,6 +46,44 @@ def tick_batch_stats(ticks: DataFrame) -> DataFrame:
     )
 
 
+def tick_coverage(ticks: DataFrame, instruments: DataFrame, watchlist: DataFrame, hours: SessionHours = SESSION, slot_seconds: int = 300) -> DataFrame:
+    """One row per trading day and subscribed token, also without ticks: its number of different
+    arrival times, the first and last of them, and the longest stretch of the session without one
+    (the earliest of equal ones).
+
+    Arrivals are first reduced to slots of the day, so no sort holds a busy token's whole day. The
+    watch list bounds the universe: its tokens are listed once, filter the scan, and are repeated
+    for each day.
+    """
+    begin, end = micros_of(hours.capture_open), micros_of(hours.capture_close)
+    inside = session_ticks(ticks, hours)
+    universe = [r[0] for r in subscription_universe(instruments, watchlist).select("instrument_token").collect()]
+    day = F.to_date("received_at").alias("date")
+    at = inside.filter(F.col("instrument_token").isin(universe)).select("instrument_token", day, time_of_day_micros(F.col("received_at")).alias("at")).distinct()
+    key = ["date", "instrument_token"]
+    silence = lambda since, until: F.struct((until - since).alias("length"), (-since).alias("since"))
+    in_slot = Window.partitionBy(*key, "slot").orderBy("at")
+    each = at.withColumn("slot", F.floor(F.col("at") / (slot_seconds * MICROS_PER_SECOND))).withColumn("before", F.lag("at").over(in_slot))
+    slots = each.groupBy(*key, "slot").agg(F.count("at").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.when(F.col("before").isNotNull(), silence(F.col("before"), F.col("at")))).alias("within"))
+    since = F.coalesce(F.lag("last").over(Window.partitionBy(*key).orderBy("slot")), F.lit(begin).cast("bigint"))
+    found = slots.withColumn("between", silence(since, F.col("first"))).groupBy(*key).agg(
+        F.sum("n").alias("arrivals"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("within").alias("within"), F.max("between").alias("between")
+    )
+    tokens = F.array(*map(F.lit, universe)).cast("array<bigint>")
+    grid = inside.select(day).distinct().select("date", F.explode(tokens).alias("instrument_token")).join(found, key, "left")
+    close = F.lit(end).cast("bigint")
+    longest = F.greatest("within", "between", silence(F.coalesce("last", F.lit(begin).cast("bigint")), close))
+    clock = lambda micros: F.timestamp_add("MICROSECOND", micros, F.col("date").cast("timestamp_ntz"))
+    return grid.withColumn("longest", longest).select(
+        *key,
+        F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
+        clock(F.col("first")).alias("first_at"),
+        clock(F.col("last")).alias("last_at"),
+        clock(-F.col("longest.since")).alias("silence_from"),
+        F.floor(F.col("longest.length") / MICROS_PER_SECOND).alias("silence_seconds"),
+    )
+
+
 BAR_INTERVALS = {"minute": 1, "5minute": 5, "60minute": 60}
 
 

@@ -18,6 +18,7 @@ from thetadesk.operators import fills as fill_ops
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators.contracts import resolve_contracts
 from thetadesk.operators.ledger_history import pnl_history
+from thetadesk.operators import trade_profit
 from thetadesk.operators.reconciliation import position_reconciliation as reconcile
 from thetadesk.sources import sinks, trade_imports
 from thetadesk.sources.exports import read_trade_exports
@@ -69,6 +70,12 @@ def net_daily_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_ops.net_daily_fills(Tables(spark, data_dir).fills).select(*fill_ops.NET_COLUMNS)
 
 
+def closed_trade_profit(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Profit of every closed quantity of derivative trades, first in, first out."""
+    t = Tables(spark, data_dir)
+    return trade_profit.closed_trade_profit(t.fills, t.instruments, t.bars, resolve_as_of(t, as_of))
+
+
 def normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill symbols decoded into contract columns, rejects flagged."""
     return fill_ops.normalize_contracts(Tables(spark, data_dir).fills)

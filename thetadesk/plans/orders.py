@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thetadesk.operators import basket_costs
 from thetadesk.operators import orders as order_ops
 from thetadesk.sources import sinks
 from thetadesk.sources.accounts import load_order_pairs, malformed_pair_lines
@@ -57,3 +58,20 @@ def basket_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = order_ops.basket_orders(_basket_legs(t))
     states = order_ops.latest_order_state(t.order_events)
     return order_ops.basket_fill_report(orders, states)
+
+
+def basket_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each basket leg would have cost as a market order when its basket was created."""
+    t = Tables(spark, data_dir)
+    return basket_costs.basket_cost_estimate(order_ops.basket_orders(_basket_legs(t)), t.quote_snaps)
+
+
+def pair_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order pair log checked against the order pairs that completed."""
+    return order_ops.pair_log_audit(order_fill_pairing(spark, data_dir), log_order_pairs(spark, data_dir))
+
+
+def order_fill_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time to fill, limit changes and slippage of every completed order."""
+    t = Tables(spark, data_dir)
+    return order_ops.order_fill_quality(t.order_events.unionByName(t.resting_orders))

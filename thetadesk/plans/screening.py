@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thetadesk.functions import marks
 from thetadesk.operators import contracts as contract_ops
+from thetadesk.operators import expiry_risk
 from thetadesk.operators import ledger as ledger_ops
 from thetadesk.operators import orders as order_ops
 from thetadesk.operators import risk as risk_ops
@@ -212,6 +213,11 @@ def entry_schedule(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return risk_ops.entry_schedule(rows, risk_ops.risk_admission(risk, params), as_of, attempts, seed)
 
 
+def expiry_worst_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst result that each snapshot's option positions can have at expiry."""
+    return expiry_risk.expiry_worst_case(Tables(spark, data_dir).account_snapshots)
+
+
 def net_broker_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker-reported P&L per account snapshot."""
     return risk_ops.net_broker_pnl(Tables(spark, data_dir).account_snapshots)

@@ -55,6 +55,12 @@ def futures_underlyings(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_ops.futures_underlyings(Tables(spark, data_dir).instruments)
 
 
+def tick_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the archived ticks of each subscribed instrument are on every trading day."""
+    t = Tables(spark, data_dir)
+    return tick_ops.tick_coverage(t.ticks, t.instruments, t.watchlist)
+
+
 def classify_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract tagged by its role in the tick universe."""
     t = Tables(spark, data_dir)
