@@ -101,11 +101,11 @@ def test_bar_writer_replaces_only_touched_partitions(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{root}/bars").count() == total
 
 
-def test_one_token_lies_in_a_small_part_of_the_bar_store(spark, sf001, tmp_path):
-    merged = Tables(spark, sf001).bars.filter("interval = 'day'").select("instrument_token", "interval", "bar_ts", "close")
-    history.write_bars(merged, str(tmp_path), files=60)
-    tokens = sorted(r[0] for r in merged.select("instrument_token").distinct().collect())
-    token = tokens[len(tokens) // 2]
+def test_one_token_lies_in_a_small_part_of_the_bar_store(spark, tmp_path):
+    day = F.expr("timestampadd(DAY, id div 200, timestamp_ntz'2024-01-01')")
+    merged = spark.range(60 * 200).select((F.col("id") % 200).alias("instrument_token"), F.lit("day").alias("interval"), day.alias("bar_ts"), F.rand(1).alias("close"))
+    history.write_bars(merged, str(tmp_path), files=40)
+    token = 77
     size = read = 0
     for path in tmp_path.glob("bars/*/*/*.parquet"):
         meta = pq.read_metadata(path)
@@ -114,7 +114,7 @@ def test_one_token_lies_in_a_small_part_of_the_bar_store(spark, sf001, tmp_path)
             held = group.column(column).statistics
             size += group.num_rows
             read += group.num_rows * (held.min <= token <= held.max)
-    assert size == merged.count() and 0 < read < size / 4
+    assert size == merged.count() and 60 <= read < size / 10
 
 
 def test_append_new_keys_dedupes_batch(spark, tmp_path):
