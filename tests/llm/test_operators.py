@@ -153,6 +153,30 @@ def test_benchmark_items_match_exact_containment(spark, make):
     assert sorted(r["doc_id"] for r in clean.collect()) == [0, 1, 3]
 
 
+def test_items_of_any_length_are_found_as_brute_force_finds_them(spark, make):
+    rng = random.Random(5)
+    text = lambda n: " ".join(rng.choice("ab cd ef gh".split()) for _ in range(n))
+    items = [(k, text(k % 9)) for k in range(40)]
+    docs = [(k, text(rng.choice([0, 1, 3, 4, 5, 9, 30]))) for k in range(60)]
+
+    def runs(words, size):
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    want = []
+    for d, doc in docs:
+        for i, item in items:
+            words = item.split()
+            size = min(len(words), 5)
+            if size and len(runs(words, size) & runs(doc.split(), size)) >= 0.75 * len(runs(words, size)):
+                want.append((d, i))
+    benchmark = spark.createDataFrame(items, "doc_id long, text string")
+    for block in (7, 1000):
+        assert rows_of(contamination.find_items(make(docs), benchmark, block=block, item_col="doc_id"), "doc_id", "item_doc_id") == sorted(want)
+    assert sorted(r["doc_id"] for r in contamination.keep_clean(make(docs), benchmark, item_col="doc_id").collect()) == sorted({d for d, _ in docs} - {d for d, _ in want})
+    assert contamination.find_items(make(docs), benchmark.limit(0), item_col="doc_id").count() == 0
+    assert contamination.find_items(make([]), benchmark, item_col="doc_id").count() == 0
+
+
 def test_tokens_match_the_library_and_decode_exactly(make):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(11)
