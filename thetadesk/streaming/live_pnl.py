@@ -66,6 +66,8 @@ def start_live_pnl_stream(
     legs = load_position_grid(ledger_rows)
 
     def publish(updates: DataFrame, batch_id: int) -> None:
+        # Stored once: every further use of the batch itself would run its aggregation again.
+        updates = sinks.checkpointed(updates, required=True)
         if updates.isEmpty():
             return
         s = updates.sparkSession
