@@ -1,7 +1,7 @@
 """Streaming fill pairing with per-account state.
 
 Order events arrive out of order and are re-delivered. Per account the state holds the
-events of orders that are not final yet and the last final fill. An order is final once
+current event of each order that is not final yet and the last final fill. An order is final once
 the event-time watermark has passed its current event; final fills are applied in
 (order time, order id) order: a buy is held (a later buy replaces it), a sell pairs with
 the held buy, or is an orphan, and clears it. The stream can't take back what it has emitted.
@@ -29,7 +29,8 @@ from thetadesk.sources.accounts import unify_order_events
 from thetadesk.sources.tables import Tables
 
 OUTPUT_SCHEMA = "account_id long, sell_order_id string, buy_order_id string, buy_price double, sell_price double"
-STATE_SCHEMA = "held string, buffer string"
+OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+STATE_SCHEMA = "held string, waiting string"
 EVENT_FIELDS = ["event_id", "order_id", "side", "status", "average_price", "ts_us", "ev_ms"]
 
 
@@ -41,69 +42,49 @@ def pair_fill_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_events(events: DataFrame) -> DataFrame:
-    """Unify dialects and add the ordering (wall-time micros) and event-time columns."""
+    """Each event as one JSON text in the unified dialect, with the wall time in micros that orders
+    events, beside its account and event time. Python gets every account's rows apart, which costs
+    more the more columns they have."""
     ev = unify_order_events(events)
-    return ev.select(
-        "account_id",
-        "event_id",
-        "order_id",
-        "side",
-        "status",
-        "average_price",
-        epoch_micros(F.col("order_timestamp")).alias("ts_us"),
-        F.col("order_timestamp").cast("timestamp").alias("event_time"),
-        F.unix_millis(F.col("order_timestamp").cast("timestamp")).alias("ev_ms"),
-    )
+    event_time = F.col("order_timestamp").cast("timestamp")
+    own = {"ts_us": epoch_micros(F.col("order_timestamp")), "ev_ms": F.unix_millis(event_time)}
+    event = F.to_json(F.struct(*[own.get(c, F.col(c)).alias(c) for c in EVENT_FIELDS]), {"ignoreNullFields": "false"})
+    return ev.select("account_id", event_time.alias("event_time"), event.alias("event"))
 
 
 def _apply(key, pdfs, state):
-    account = int(key[0])
-    held, buffer = None, []
+    held, current = None, {}
     if state.exists:
-        h, b = state.get
-        held = json.loads(h) if h else None
-        buffer = json.loads(b) if b else []
+        held, waiting = map(json.loads, state.get)
+        current = {c["order_id"]: c for c in waiting}
     watermark = state.getCurrentWatermarkMs()
     for pdf in pdfs:
-        for rec in pdf[EVENT_FIELDS].to_dict("records"):
-            rec = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in rec.items()}
-            rec = {k: (int(v) if k in ("event_id", "ts_us", "ev_ms") else v) for k, v in rec.items()}
+        for rec in map(json.loads, pdf["event"]):
             if watermark > 0 and rec["ev_ms"] < watermark:
                 continue
-            buffer.append(rec)
-    current: dict[str, dict] = {}
-    for rec in buffer:
-        c = current.get(rec["order_id"])
-        if c is None or (rec["ts_us"], rec["event_id"]) > (c["ts_us"], c["event_id"]):
-            current[rec["order_id"]] = rec
+            c = current.get(rec["order_id"])
+            if c is None or (rec["ts_us"], rec["event_id"]) > (c["ts_us"], c["event_id"]):
+                current[rec["order_id"]] = rec
     final = sorted(
         (c for c in current.values() if watermark > 0 and c["ev_ms"] < watermark),
         key=lambda c: (c["ts_us"], c["order_id"]),
     )
-    done = {c["order_id"] for c in final}
     out = []
     for c in final:
+        del current[c["order_id"]]
         if c["status"] != "COMPLETE":
             continue
         if c["side"] == "BUY":
             held = c
         elif c["side"] == "SELL":
-            out.append(
-                {
-                    "account_id": account,
-                    "sell_order_id": c["order_id"],
-                    "buy_order_id": held["order_id"] if held else None,
-                    "buy_price": held["average_price"] if held else None,
-                    "sell_price": c["average_price"],
-                }
-            )
+            buy = held or {}
+            out.append((int(key[0]), c["order_id"], buy.get("order_id"), buy.get("average_price"), c["average_price"]))
             held = None
-    buffer = [r for r in buffer if r["order_id"] not in done]
-    state.update((json.dumps(held) if held else None, json.dumps(buffer)))
-    if buffer:
-        state.setTimeoutTimestamp(max(min(r["ev_ms"] for r in buffer), watermark) + 1)
-    cols = ["account_id", "sell_order_id", "buy_order_id", "buy_price", "sell_price"]
-    yield pd.DataFrame(out, columns=cols)
+    state.update((json.dumps(held), json.dumps(list(current.values()))))
+    if current:
+        state.setTimeoutTimestamp(max(min(c["ev_ms"] for c in current.values()), watermark) + 1)
+    if out:
+        yield pd.DataFrame(out, columns=OUTPUT_COLUMNS)
 
 
 def pair_stream(events: DataFrame, watermark_delay: str = "10 minutes") -> DataFrame:
@@ -153,6 +134,5 @@ def read_pairs(spark: SparkSession, events: DataFrame, out_path: str, watermark_
     """
     again = accounts_to_pair_again(events, watermark_delay)
     pairs = order_ops.order_fill_pairing(order_ops.latest_order_state(events.join(again, "account_id", "left_semi")))
-    columns = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
     written = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
-    return written.join(again, "account_id", "left_anti").select(*columns).unionByName(pairs.select(*columns))
+    return written.join(again, "account_id", "left_anti").select(*OUTPUT_COLUMNS).unionByName(pairs.select(*OUTPUT_COLUMNS))
