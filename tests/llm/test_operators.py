@@ -189,6 +189,18 @@ def test_tokens_match_the_library_and_decode_exactly(make):
     assert (got[-1]["ids"], got[-1]["decoded"]) == ([], "")
 
 
+def test_pieces_and_ids_stay_the_same_whatever_is_remembered(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    every = "".join(chr(i) + " a"[: i % 3] for i in range(0x10000))
+    assert bpe.split_pieces(every) == bpe.PIECES.findall(every)
+    monkeypatch.setattr(bpe, "MOST_REMEMBERED", 20)
+    words, library = bpe.Vocabulary(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    for seed in range(60):
+        text = prose(seed % 40, 15) + " été 漢字🙂"
+        assert words.encode(text) == library.encode(text, add_special_tokens=False).ids
+        assert len(words.known) + len(words.older) < 80
+
+
 @pytest.mark.parametrize(
     "expression, result",
     [("MIT", True), ("GPL-3.0-only", False), ("GPL-3.0-only OR MIT", True), ("MIT AND GPL-3.0-only OR ISC", True), ("MIT AND (GPL-3.0-only OR GPL-2.0-only)", False), ("Apache-2.0 WITH LLVM-exception AND MIT", True), ("MIT OR", None), ("(MIT", None), ("MIT ISC", None), ("", None)],

@@ -4,13 +4,16 @@ The encoding of a prefix ends in one certain token, whatever follows. So for eac
 word one token is stored: the one that ends there and may follow the last token of the prefix
 before it. A suffix automaton lists the tokens that end at each byte; following the stored
 tokens back from the end gives the ids, the same that merging pair by pair would give.
+
+Only one row of tokens that cover a word may all follow each other. Many words are therefore done
+when the longest tokens from the left do; the others take the way over prefixes.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain
 from math import inf
 
@@ -27,8 +30,24 @@ from thetadesk.llm.batches import map_texts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The same pieces of ASCII text, found faster.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-#: Pieces, and pairs of tokens, whose results a Python worker remembers.
-MOST_REMEMBERED, MOST_PAIRS = 130_000, 130_000
+#: Pieces, and pairs of tokens, whose results a Python worker remembers. Half of the pieces are those
+#: seen last, the others are older.
+MOST_REMEMBERED, MOST_PAIRS = 400_000, 130_000
+
+
+@cache
+def common_pieces() -> re.Pattern:
+    """``PIECES`` for texts of characters up to U+FFFF, found faster."""
+    every = "".join(map(chr, range(0x10000)))
+    runs = lambda kind: "".join(f"\\u{m.start():04x}-\\u{m.end() - 1:04x}" for m in regex.finditer(kind + "+", every))
+    letters, digits, spaces = runs(r"\p{L}"), runs(r"\p{N}"), runs(r"\s")
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+def split_pieces(text: str) -> list[str]:
+    if text.isascii():
+        return ASCII_PIECES.findall(text)
+    return (common_pieces() if max(text) <= "\uffff" else PIECES).findall(text)
 
 
 def byte_letters() -> dict[str, int]:
@@ -108,10 +127,35 @@ class Vocabulary:
     def known(self) -> dict[str, tuple[int, ...]]:
         return {}
 
+    @cached_property
+    def older(self) -> dict[str, tuple[int, ...]]:
+        return {}
+
+    def fit(self, before: int, token: int) -> bool:
+        """Whether a token may follow another one, kept in ``fits``."""
+        if len(self.fits) >= MOST_PAIRS:
+            self.fits.clear()
+        good = self.fits[before, token] = not self.crossed(before, token)
+        return good
+
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        starts, last = [0] * (len(data) + 1), [-1] * (len(data) + 1)
-        fits = self.fits
+        return self.longest_tokens(data) or self.tokens_over_prefixes(data)
+
+    def longest_tokens(self, data: str) -> tuple[int, ...] | None:
+        """The longest tokens from the left, if they cover ``data`` and each may follow the one before."""
+        out, covered, before, fits = [], 0, None, self.fits
+        for _, (length, token) in self.automaton.iter_long(data):
+            if covered:
+                good = fits.get((before, token))
+                if not (self.fit(before, token) if good is None else good):
+                    return None
+            out.append(token)
+            before, covered = token, covered + length
+        return tuple(out) if covered == len(data) else None
+
+    def tokens_over_prefixes(self, data: str) -> tuple[int, ...]:
+        starts, last, fits = [0] * (len(data) + 1), [-1] * (len(data) + 1), self.fits
         for at, (length, token) in self.automaton.iter(data):
             end = at + 1
             if last[end] < 0:
@@ -120,11 +164,7 @@ class Vocabulary:
                     if before < 0:
                         continue
                     good = fits.get((before, token))
-                    if good is None:
-                        if len(fits) >= MOST_PAIRS:
-                            fits.clear()
-                        good = fits[before, token] = not self.crossed(before, token)
-                    if not good:
+                    if not (self.fit(before, token) if good is None else good):
                         continue
                 starts[end], last[end] = end - length, token
         out, end = [], len(data)
@@ -141,15 +181,17 @@ class Vocabulary:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> list[int]:
-        known, pieces = self.known, (ASCII_PIECES if text.isascii() else PIECES).findall(text)
+        known, pieces = self.known, split_pieces(text)
         try:
             return list(chain.from_iterable(map(known.__getitem__, pieces)))
         except KeyError:
-            if len(known) > MOST_REMEMBERED:
-                known.clear()
+            if len(known) > MOST_REMEMBERED // 2:
+                self.older, self.known = known, {}
+                known = self.known
+            older = self.older
             for piece in pieces:
                 if piece not in known:
-                    known[piece] = self.encode_piece(piece)
+                    known[piece] = older.get(piece) or self.encode_piece(piece)
             return list(chain.from_iterable(map(known.__getitem__, pieces)))
 
     def decode(self, ids: list[int]) -> str:
