@@ -120,6 +120,21 @@ def test_large_blocks_are_dealt_into_parts_without_losing_links(make, monkeypatc
     assert {r["component_id"] for r in similar_sets.find_classes(make(rows)).collect()} == {0}
 
 
+def test_only_sets_and_bands_that_occur_again_are_joined(make, monkeypatch):
+    joined = []
+
+    def part(rows, ids, id_col):
+        parts = marking.part_by_ids(rows, ids, id_col)
+        joined.append(parts[0].count() / rows.count())
+        return parts
+
+    monkeypatch.setattr(similar_sets, "part_by_ids", part)
+    rows = [(k, prose(k, 60)) for k in range(300)] + [(500, prose(7, 60)), (501, prose(8, 60) + " more")]
+    got = {r["doc_id"]: r["component_id"] for r in similar_sets.find_classes(make(rows)).collect()}
+    assert got == {**{k: k for k in range(300)}, 500: 7, 501: 8}
+    assert len(joined) == 4 and max(joined) < 0.05
+
+
 def test_repeated_spans_match_a_scan_in_order(make):
     shared = prose(5, 40)
     texts = [None, "", "x" * 99, "x" * 350, prose(6, 50) + shared, shared[:160] + prose(7, 30), "é" * 120 + shared, prose(8, 10) + shared + prose(9, 10) + shared[5:], shared]

@@ -199,16 +199,29 @@ def meet(table: pa.Table) -> pa.Table:
 def meeting_pairs(sets: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` that connect all sets with a common band and similar sketches.
 
-    Near copies have many bands in common, and those with the same sets are compared once.
+    Near copies have many bands in common, and those with the same sets are compared once. Each band
+    moves once, to be counted; after that only those which several sets have.
     """
     rows = sets.select(F.explode("bands").alias("band"), "set")
     bands = rows.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("sets")).filter("n > 1")
     bands = checkpointed(bands.groupBy("n", "sets").agg(F.min("band").alias("band")), required=True)
     slots = (bands.agg(F.sum("n")).first()[0] or 0) // (SKETCHES // 2) + 1
     parts = F.ceil(F.col("n") / (SKETCHES // 4)).cast("int").alias("parts")
+    rows, _ = part_by_ids(rows, bands.select("band"), "band")
     members = deal(rows.join(bands.select("band", parts), "band"), "set", "parts").select("band", "task", "set")
+    members = checkpointed(members, required=True)
+    sketches, _ = part_by_ids(sets.select("set", "sketch"), members.select("set"), "set")
     slot = F.pmod(F.xxhash64("band", "task"), F.lit(slots)).alias("slot")
-    return members.join(sets.select("set", "sketch"), "set").groupBy(slot).applyInArrow(meet, "a long, b long").distinct()
+    return members.join(sketches, "set").groupBy(slot).applyInArrow(meet, "a long, b long").distinct()
+
+
+def distinct_sets(seen: DataFrame, id_col: str) -> DataFrame:
+    """One row per set of ``seen``, with its smallest id as ``least``. Bands and sketches are wide, so
+    only those of sets that several documents have are moved."""
+    copied = checkpointed(seen.groupBy("set").count().filter("count > 1").select("set"), required=True)
+    several, single = part_by_ids(seen.withColumnRenamed(id_col, "least"), copied, "set")
+    once = several.groupBy("set").agg(F.min("least").alias("least"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bands", "sketch")])
+    return once.unionByName(single)
 
 
 def join_block(table: pa.Table) -> pa.Table:
@@ -232,7 +245,7 @@ def find_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``spark.checkpoint.dir``.
     """
     seen = checkpointed(describe(docs, id_col, text_col), required=True)
-    sets = checkpointed(seen.filter("n_shingles > 0").groupBy("set").agg(F.min(id_col).alias("least"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bands", "sketch")]), required=True)
+    sets = checkpointed(distinct_sets(seen.filter("n_shingles > 0"), id_col), required=True)
     blocks = checkpointed(connected_components(meeting_pairs(sets)), required=True)
     links = connected_components(link_sets(docs, sets, blocks, id_col, text_col))
     classes = sets.join(links, F.col("set") == F.col("node"), "left").select("set", "least", F.coalesce("component", "set").alias("component"))
