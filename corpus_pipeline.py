@@ -16,8 +16,15 @@ from thetadesk.sources.sinks import checkpointed
 from thetadesk.sources.tables import read_table
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Spark hands rows to Python in batches of up to 64 MB, which executor and Python worker both
+    hold in each task. Whole texts need no more than 4 MB at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language, learned from the labelled ones, is determined."""
+    bound_batches(spark)
     return language.keep_identified(docs, language.fit(docs))
 
 
@@ -33,11 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
+    bound_batches(spark)
     return contamination.keep_clean(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document and the text that they decode to."""
+    bound_batches(spark)
     encoded = bpe.encode(docs, bpe.load_vocabulary(spark, tokenizer_file()))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").alias("text"))
 

@@ -7,11 +7,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from thetadesk.llm import bpe, chat, contamination, exact_copies, language, licenses, marking, repeated_spans, similar_sets, toxicity, urls
+from thetadesk.llm import batches, bpe, chat, contamination, exact_copies, language, licenses, marking, repeated_spans, similar_sets, toxicity, urls
 
 WORDS = "ba do ki lu mera nosi pato rivu sela tumo vaku zeni".split()
 
@@ -168,6 +169,12 @@ def test_benchmark_items_match_exact_containment(spark, make):
     assert sorted(r["doc_id"] for r in clean.collect()) == [0, 1, 3]
 
 
+def test_texts_are_filtered_in_pieces_of_bounded_size(make):
+    rows = make([(k, "x" * 900_000) for k in range(7)] + [(7, None), (8, ""), (9, "x" * 2_500_000)]).coalesce(1)
+    kept = batches.filter_texts(rows, lambda texts: np.full(len(texts), texts.nbytes < 2_000_100))
+    assert kept.columns == rows.columns and sorted(r["doc_id"] for r in kept.collect()) == list(range(9))
+
+
 def test_items_of_any_length_are_found_as_brute_force_finds_them(spark, make):
     rng = random.Random(5)
     text = lambda n: " ".join(rng.choice("ab cd ef gh".split()) for _ in range(n))

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thetadesk.llm.textbytes import forget_powers
+
 
 def give_back_memory() -> None:
     """Return freed memory to the system. Spark keeps a Python worker for later tasks, and what its
     allocators hold on to would add to the memory of every later stage."""
+    forget_powers()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
     if trim:
@@ -26,9 +29,9 @@ def give_back_memory() -> None:
 PIECE_BYTES = 2_000_000
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in runs of at most ``PIECE_BYTES`` of text (its second column)."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+def pieces(batch: pa.RecordBatch, at: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of at most ``PIECE_BYTES`` of text (its column number ``at``)."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at).cast(pa.string())), 0).to_numpy(), dtype=np.int64)
     begin = 0
     while begin < len(ends):
         before = ends[begin - 1] if begin else 0
@@ -52,6 +55,19 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fi
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, for whose texts ``keep`` says true."""
+    at = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            for piece in pieces(batch, at):
+                yield piece.filter(pa.array(keep(piece.column(at))))
+        give_back_memory()
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(doc_id: Column | str, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string"), F.lit(""))) % folds

@@ -32,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Pieces, and pairs of tokens, whose results a Python worker remembers. Half of the pieces are those
 #: seen last, the others are older.
-MOST_REMEMBERED, MOST_PAIRS = 400_000, 130_000
+MOST_REMEMBERED, MOST_PAIRS = 200_000, 130_000
 
 
 @cache
@@ -90,16 +90,12 @@ class Vocabulary:
             out.append((token, until))
         return out
 
-    @cached_property
-    def edges(self) -> tuple[dict[int, list], dict[int, list]]:
-        return tuple({t: self.edge(t, side) for t in self.bytes_of} for side in (0, 1))
-
     def crossed(self, a: int, b: int, but: tuple[int, int] | None = None) -> bool:
         """Whether a merge joins parts of two neighbouring tokens before both are complete. Of
         equal merges the one further left comes first."""
-        lefts, rights = self.edges
-        for x, x_until in rights[a]:
-            for y, y_until in lefts[b]:
+        lefts = self.edge(b, 0)
+        for x, x_until in self.edge(a, 1):
+            for y, y_until in lefts:
                 rank = self.rank.get((x, y))
                 if rank is not None and rank < x_until and rank <= y_until and (x, y) != but:
                     return True

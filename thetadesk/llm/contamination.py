@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thetadesk.llm.batches import map_texts
+from thetadesk.llm.batches import filter_texts, give_back_memory, map_texts, pieces
 from thetadesk.llm.textbytes import ALPHANUMERIC, shingles, slices
 from thetadesk.sources.sinks import checkpointed
 
@@ -118,11 +118,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST, bloc
         shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
         def run(batches, shared=shared):
-            for batch in batches:
-                found = search(shared.value, batch.column(1))
+            for piece in (piece for batch in batches for piece in pieces(batch)):
+                found = search(shared.value, piece.column(1))
                 if found:
                     rows, items, shares = zip(*found)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(items), pa.array(shares)], names=[id_col, item_name, "containment"])
+                    yield pa.RecordBatch.from_arrays([piece.column(0).take(pa.array(rows)), pa.array(items), pa.array(shares)], names=[id_col, item_name, "containment"])
+            give_back_memory()
 
         parts.append(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, f"`{id_col}` {doc_kind}, `{item_name}` {item_kind}, containment double"))
     found = parts[0]
@@ -133,15 +134,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST, bloc
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, least: float = LEAST, block: int = 2_000_000, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that hold no item of the benchmark."""
-    at = docs.columns.index(text_col)
     for indexes in item_blocks(benchmark, block, least, item_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
-        def run(batches, shared=shared):
-            for batch in batches:
-                clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, _, _ in search(shared.value, batch.column(at))]] = False
-                yield batch.filter(pa.array(clean))
+        def clean(texts, shared=shared):
+            out = np.ones(len(texts), bool)
+            out[[row for row, _, _ in search(shared.value, texts)]] = False
+            return out
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = filter_texts(docs, clean, text_col)
     return docs

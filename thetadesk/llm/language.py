@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thetadesk.llm.batches import bounded_sample, map_texts
+from thetadesk.llm.batches import bounded_sample, filter_texts, map_texts
 from thetadesk.llm.textbytes import LETTERS, Slice, slices, spans
 
 UNDETERMINED = "und"
@@ -171,11 +171,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, t
     """The documents, with all their columns, whose language is determined with a probability
     of at least ``least``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index(text_col)
 
-    def run(batches):
-        for batch in batches:
-            langs, scores = classify(shared.value, batch.column(at).cast(pa.string()))
-            yield batch.filter(pa.array((langs != UNDETERMINED) & (scores >= least)))
+    def identified(texts):
+        langs, scores = classify(shared.value, texts.cast(pa.string()))
+        return (langs != UNDETERMINED) & (scores >= least)
 
-    return docs.mapInArrow(run, docs.schema)
+    return filter_texts(docs, identified, text_col)

@@ -45,6 +45,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def forget_powers() -> None:
+    """Free the room of the powers, which are soon computed anew."""
+    _powers.clear()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     h = (h ^ (h >> np.uint64(32))) * MIX
